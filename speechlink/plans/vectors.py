@@ -132,8 +132,11 @@ def spread_probabilities(s: Column, j: Column, p: Column, k: Column) -> Column:
     totals, remaining mass) is bound once to a lambda variable: each
     candidate costs O(K), not O(K^2).
     """
+    return V.let(F.array_max(s), lambda m: _ladder(s, j, p, k, m))
+
+
+def _ladder(s: Column, j: Column, p: Column, k: Column, m: Column) -> Column:
     even = (F.lit(1.0) - p) / F.greatest(k - 1, F.lit(1))
-    m = F.array_max(s)
     taus = F.concat(F.transform(F.sequence(F.lit(0), F.lit(TAU_STEPS - 1)), lambda i: F.pow(F.lit(TAU_BASE), i)),
                     F.array(F.lit(TAU_FALLBACK)))
     exps = F.transform(taus, lambda t: F.struct(t.alias("tau"), F.transform(s, lambda x: F.exp((x - m) / t)).alias("e")))
@@ -162,8 +165,9 @@ def doc_topic_rows(spark: SparkSession, folder: str) -> DataFrame:
     docs = forced_with_vectors(spark, folder).filter(F.col("forced_prob").isNotNull())
     cents = centroid_arrays(centroids_of(docs))
     rows = docs.join(cents, "corpus").filter((F.col("forced_topic") >= 0) & (F.col("forced_topic") < F.col("k")))
-    rows = rows.withColumn("s", F.transform("centroids", lambda c: V.dot(F.col("unit"), c)))
-    rows = rows.withColumn("spread", spread_probabilities(F.col("s"), F.col("forced_topic"), F.col("forced_prob"), F.col("k")))
+    scores = V.let(F.col("unit"), lambda u: F.transform("centroids", lambda c: V.dot(u, c)))
+    spread = V.let(scores, lambda s: spread_probabilities(s, F.col("forced_topic"), F.col("forced_prob"), F.col("k")))
+    rows = rows.withColumn("spread", spread)
     return rows.select(
         "corpus", "id", "forced_topic", "forced_prob", "moved", "k",
         (F.col("forced_prob") <= F.lit(1.0) / F.col("k") + FEASIBLE_EPS).alias("infeasible"),
