@@ -31,14 +31,19 @@ def output_root(spark: SparkSession) -> str:
     """Shared folder for tables a job writes.
 
     ``spark.speechlink.output.dir`` wins; otherwise the checkpoint folder the
-    cluster names in ``spark.checkpoint.dir`` is used. Both live on shared
-    storage on a cluster, so written tables survive lost executors.
+    cluster names in ``spark.checkpoint.dir``; last the SQL warehouse folder.
+    All live on shared storage on a cluster, so written tables survive lost
+    executors.
     """
-    root = spark.conf.get(OUTPUT_CONF, None)
+    root = spark.conf.get(OUTPUT_CONF, None)  # explicit job output folder
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if warehouse:
+            root = warehouse.rstrip("/") + "/speechlink"
     if not root:
         raise RuntimeError(
             f"no output folder: set {OUTPUT_CONF} or spark.checkpoint.dir to a shared path"
