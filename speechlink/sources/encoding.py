@@ -7,11 +7,27 @@ the replacement mark. Multi-line cells need ``multiLine`` and ``escape``.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CANDIDATE_ENCODINGS = ["UTF-8", "windows-1251"]
-BOM = "﻿"
+BOM = "\ufeff"
+
+
+JAVA_CHARSETS = "spark.sql.legacy.javaCharsets"
+
+
+@contextmanager
+def java_charsets(spark: SparkSession):
+    """Allow every JVM charset (Windows-1251 among them) for CSV reading and writing, then restore."""
+    before = spark.conf.get(JAVA_CHARSETS, "false")
+    spark.conf.set(JAVA_CHARSETS, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(JAVA_CHARSETS, before)
 
 
 def read_csv(spark: SparkSession, path: str, encoding: str) -> DataFrame:
@@ -23,7 +39,7 @@ def read_csv(spark: SparkSession, path: str, encoding: str) -> DataFrame:
 def replacement_rows(df: DataFrame) -> int:
     cond = None
     for c in df.columns:
-        m = F.coalesce(F.col(c).contains("�"), F.lit(False))
+        m = F.coalesce(F.col(c).contains("\ufffd"), F.lit(False))
         cond = m if cond is None else cond | m
     return df.filter(cond).limit(1).count()
 
@@ -31,7 +47,12 @@ def replacement_rows(df: DataFrame) -> int:
 def read_any_encoding(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
     """The export at ``path`` decoded with the first candidate encoding that decodes cleanly."""
     for enc in CANDIDATE_ENCODINGS:
-        df = read_csv(spark, path, enc)
-        if replacement_rows(df) == 0:
+        with java_charsets(spark):
+            df = read_csv(spark, path, enc)
+            clean = replacement_rows(df) == 0
+            if clean:
+                df = df.cache()
+                df.count()
+        if clean:
             return df, enc
     raise ValueError(f"{path}: no candidate encoding decodes the export ({CANDIDATE_ENCODINGS})")
