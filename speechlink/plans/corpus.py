@@ -48,10 +48,7 @@ def clean_text_flat(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CLEAN_TEXT_FLAT_SQL = f"""
-SELECT id, corpus,
-  coalesce(trim(regexp_replace(regexp_replace(replace(full_text, chr(160), ' '), '<[^>]+>', ' ', 'g'),
-                               '[\\s\\x{{85}}\\x{{2028}}\\x{{2029}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{202F}}\\x{{205F}}\\x{{3000}}]+', ' ', 'g')), '') AS clean_text
-FROM speech_records WHERE {Q.not_header()}
+SELECT id, corpus, {Q.clean_flat('full_text')} AS clean_text FROM speech_records WHERE {Q.not_header()}
 """
 
 
@@ -67,6 +64,14 @@ def word_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+WORD_COUNTS_SQL = f"""
+SELECT id, corpus,
+  CAST(coalesce(len(list_filter(regexp_split_to_array(full_text, '{Q.WS_CLASS}+'), lambda x: x <> '')), 0) AS INTEGER) AS ws_count,
+  CAST(coalesce(len(regexp_extract_all(full_text, '[\\p{{L}}\\p{{N}}_]+')), 0) AS INTEGER) AS word_count
+FROM speech_records WHERE {Q.not_header()}
+"""
+
+
 def doc_text(spark: SparkSession, folder: str) -> DataFrame:
     """The text a speech is modelled on: title + '. ' + body, outer dots/spaces trimmed, flattened."""
     return speech_rows(spark, folder).select(
@@ -74,6 +79,13 @@ def doc_text(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+DOC_TEXT_SQL = f"""
+SELECT trim(id) AS id, corpus,
+  {Q.clean_flat("trim(coalesce(title, '') || '. ' || coalesce(full_text, ''), '. ')")} AS doc
+FROM speech_records WHERE {Q.not_header()}
+"""
+
+
 def missing_text_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Speeches with neither title nor body (NBSP counts as blank), one row per corpus and id."""
     df = speech_rows(spark, folder)
@@ -128,6 +140,15 @@ def image_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+IMAGE_COUNTS_SQL = f"""
+SELECT trim(id) AS id, saved, declared, declared - saved AS missing FROM (
+  SELECT id,
+    CAST(CASE WHEN {Q.json_list_ok('stored_image_filepaths')} THEN json_array_length(CAST(stored_image_filepaths AS JSON)) END AS INTEGER) AS saved,
+    TRY_CAST(trim(declared_images_count) AS INTEGER) AS declared
+  FROM speech_records WHERE {Q.not_header()})
+"""
+
+
 def cap_to_declared(spark: SparkSession, folder: str) -> DataFrame:
     """First declared-count elements of the image paths and captions."""
     d = to_int(F.col("declared_images_count"))
@@ -166,6 +187,14 @@ def first_images_per_speech(spark: SparkSession, folder: str, n: int = 8) -> Dat
     ).withColumn("position", F.col("position").cast("int"))
 
 
+FIRST_IMAGES_PER_SPEECH_SQL = f"""
+WITH r AS (
+  SELECT {Q.norm_id('id')} AS id, CAST(stored_image_filepaths AS JSON) AS j FROM speech_records
+  WHERE {Q.not_header()} AND {Q.json_list_ok('stored_image_filepaths')}),
+e AS (SELECT id, j, unnest(range(0, CAST(least(json_array_length(j), 8) AS BIGINT))) AS i FROM r)
+SELECT id, CAST(i AS INTEGER) AS position, json_extract_string(j, '$[' || i || ']') AS path FROM e
+"""
+
 # ---------------------------------------------------------------- speakers, places, dates
 
 SPEAKER_CANDIDATE = r"(?:\A|(?<=\n)|(?<=[.!?]\s))([^:;\r\n]{1,180})(?=[:;])"
@@ -191,6 +220,14 @@ def title_place_expr(title: Column) -> Column:
     return F.when(F.trim(title) != "", F.try_element_at(ok, F.lit(-1)))
 
 
+PLACE_FROM_TITLE_SQL = f"""
+SELECT trim(id) AS id,
+  CASE WHEN trim(title, ' ') <> '' THEN list_filter(list_transform(string_split(title, ','), lambda x: trim(x, ' ')),
+       lambda x, i: i > 1 AND x <> '' AND NOT regexp_matches(x, '[0-9]') AND len(string_split_regex(x, '\\s+')) <= 6)[-1] END AS title_place
+FROM speech_records WHERE {Q.not_header()}
+"""
+
+
 def place_from_title(spark: SparkSession, folder: str) -> DataFrame:
     return speech_rows(spark, folder).select(F.trim(F.col("id")).alias("id"), title_place_expr(F.col("title")).alias("title_place"))
 

@@ -41,3 +41,17 @@ def best_rows() -> str:
                row_number() OVER (PARTITION BY corpus, {nid}
                                   ORDER BY {nan_null('top_prob')} DESC NULLS LAST, top_topic ASC NULLS LAST) AS rn
         FROM topic_assignments WHERE {not_header_ta()} AND {nid} IS NOT NULL) WHERE rn = 1)"""
+
+
+# Unicode white space (Java's (?U)\s), spelled out because RE2's \s is ASCII-only.
+WS_CLASS = "[\\s\\x{0b}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
+
+
+def clean_flat(x: str) -> str:
+    """NBSP and tags to spaces, Unicode white space collapsed, ends trimmed, NULL to ''."""
+    return (f"coalesce(trim(regexp_replace(regexp_replace(replace({x}, chr(160), ' '), '<[^>]+>', ' ', 'g'), "
+            f"'{WS_CLASS}+', ' ', 'g'), ' '), '')")
+
+
+def json_list_ok(x: str) -> str:
+    return f"(json_valid({x}) AND json_type(CAST({x} AS JSON)) = 'ARRAY')"
