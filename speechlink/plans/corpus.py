@@ -299,7 +299,13 @@ MAX_WINDOWS = 32
 def token_windows(spark: SparkSession, folder: str, size: int = WINDOW_TOKENS, stride: int = WINDOW_STRIDE,
                   max_windows: int = MAX_WINDOWS) -> DataFrame:
     """Overlapping token windows of each speech's flat text, for embedding."""
-    df = speech_rows(spark, folder).select(
+    return windows_of(speech_rows(spark, folder), size, stride, max_windows)
+
+
+def windows_of(records: DataFrame, size: int = WINDOW_TOKENS, stride: int = WINDOW_STRIDE,
+               max_windows: int = MAX_WINDOWS) -> DataFrame:
+    """Windows of ``size`` tokens every ``stride`` tokens (at most ``max_windows``) of id/title/full_text rows."""
+    df = records.select(
         F.trim(F.col("id")).alias("id"), F.split(T.doc_text(F.col("title"), F.col("full_text")), " ").alias("toks")
     )
     df = df.withColumn("toks", F.filter("toks", lambda t: t != "")).withColumn("n_tokens", F.size("toks").cast("int"))

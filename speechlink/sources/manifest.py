@@ -42,7 +42,15 @@ def current_version(spark: SparkSession, manifest_path: str) -> str | None:
     pointer = f"{manifest_path}/_current"
     if not path_exists(spark, pointer):
         return None
-    return spark.read.text(pointer).first()[0].strip()
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(pointer)
+    stream = p.getFileSystem(conf).open(p)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return reader.readLine().strip()
+    finally:
+        stream.close()
 
 
 def _next_version(current: str) -> int:
