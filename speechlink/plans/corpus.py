@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from speechlink.functions import lists as L
 from speechlink.functions import text as T
+from speechlink.functions import vectors as V
 from speechlink.functions.dates import parse_long_date as parse_date_expr
 from speechlink.functions.geo import to_double, to_int
 from speechlink.functions.ids import norm_id
@@ -324,9 +325,9 @@ def pack_words_expr(body: Column, limit: int = PACK_CHARS) -> Column:
     """Greedy packing of words into chunks of at most ``limit`` characters.
 
     The fold keeps only chunk start indices, so a long text is packed in one
-    pass; chunks are then cut with ``slice``.
+    pass; chunks are then cut with ``slice``. The word list is bound once
+    with ``let`` so the split is not repeated for every chunk.
     """
-    words = T.ws_tokens(body)
     init = F.struct(F.array(F.lit(0)).alias("starts"), F.lit(0).alias("n"), F.lit(0).alias("i"), F.lit(0).alias("cur"))
 
     def step(acc, w):
@@ -339,12 +340,16 @@ def pack_words_expr(body: Column, limit: int = PACK_CHARS) -> Column:
             F.when(flush, F.lit(1)).otherwise(acc["cur"] + 1).alias("cur"),
         )
 
-    folded = F.aggregate(words, init, step)
-    starts = folded["starts"]
-    ends = F.concat(F.slice(starts, 2, F.greatest(F.size(starts) - 1, F.lit(0))), F.array(F.size(words)))
-    chunks = F.transform(F.arrays_zip(starts.alias("s"), ends.alias("e")),
-                         lambda z: F.array_join(F.slice(words, z["s"] + 1, F.greatest(z["e"] - z["s"], F.lit(0))), " "))
-    return F.when(F.size(words) == 0, F.array(F.lit(""))).otherwise(chunks)
+    def cut(words: Column) -> Column:
+        def chunks(starts: Column) -> Column:
+            ends = F.concat(F.slice(starts, 2, F.greatest(F.size(starts) - 1, F.lit(0))), F.array(F.size(words)))
+            return F.transform(F.arrays_zip(starts.alias("s"), ends.alias("e")),
+                               lambda z: F.array_join(F.slice(words, z["s"] + 1, F.greatest(z["e"] - z["s"], F.lit(0))), " "))
+
+        return F.when(F.size(words) == 0, F.array(F.lit(""))).otherwise(
+            V.let(F.aggregate(words, init, step)["starts"], chunks))
+
+    return V.let(T.ws_tokens(body), cut)
 
 
 def pack_words(spark: SparkSession, folder: str, limit: int = PACK_CHARS) -> DataFrame:
