@@ -21,6 +21,7 @@ from speechlink.functions.paths import path_corpus, store_relative
 from speechlink.operators.gates import GateError, require_columns
 from speechlink.operators.ranking import dense_position, first_per_group, nan_to_null, top_k
 from speechlink.operators.vectors import mean_vectors
+from speechlink.plans import sqltext as Q
 from speechlink.plans.assignments import best_row_per_speech
 from speechlink.session import run_path
 from speechlink.sources.manifest import update_manifest
@@ -109,6 +110,9 @@ def prompt_ensemble(spark: SparkSession, folder: str) -> DataFrame:
     return prompt_ensemble_of(prompt_rows(spark, folder))
 
 
+PROMPT_ENSEMBLE_SQL = f"SELECT corpus, topic_id, n_prompts, embedding FROM {Q.prompt_ensemble_rows()}"
+
+
 def topic_vector_arrays(topics: DataFrame) -> DataFrame:
     """One row per corpus: topic ids (ascending) and their vectors in the same order."""
     grouped = topics.groupBy("corpus").agg(F.array_sort(F.collect_list(F.struct("topic_id", "embedding"))).alias("t"))
@@ -140,6 +144,9 @@ def image_topic_probabilities(spark: SparkSession, folder: str) -> DataFrame:
         "speech_id", "image_path", F.element_at("topic_ids", F.col("pos") + 1).alias("topic_id"), "probability")
 
 
+IMAGE_TOPIC_PROBABILITIES_SQL = f"SELECT speech_id, image_path, topic_id, probability FROM {Q.image_probability_rows()}"
+
+
 def image_best_of(rows: DataFrame, dim: DataFrame) -> DataFrame:
     idx = V.argmax_first(F.col("probs"))
     best = rows.select("corpus", "speech_id", "image_path", F.element_at("topic_ids", idx + 1).alias("topic_id"),
@@ -154,6 +161,16 @@ def image_best_topic(spark: SparkSession, folder: str) -> DataFrame:
     return image_best_of(image_prob_rows(spark, folder), table(spark, folder, "topic_dim")).drop("corpus")
 
 
+IMAGE_BEST_TOPIC_SQL = f"""
+SELECT speech_id, regexp_replace(image_path, '^images/[^/]+/', '') AS norm_path, b.topic_id, probability, d.topic_label, d.topic_group
+FROM (SELECT *, row_number() OVER (PARTITION BY image_path ORDER BY probability DESC, topic_id) AS rn
+      FROM {Q.image_probability_rows()}) b
+LEFT JOIN (SELECT DISTINCT corpus, topic_id, topic_label, topic_group FROM topic_dim) d
+  ON d.corpus = b.corpus AND d.topic_id = b.topic_id
+WHERE rn = 1
+"""
+
+
 # ---------------------------------------------------------------- assigned-topic scores and top images
 
 
@@ -174,6 +191,17 @@ def image_assigned_topic_score(spark: SparkSession, folder: str) -> DataFrame:
     return assigned_scores(spark, folder).select("speech_id", "image_path", "topic_id", "score")
 
 
+IMAGE_ASSIGNED_TOPIC_SCORE_SQL = f"""
+SELECT i.speech_id, i.image_path, CAST(b.top_topic AS INTEGER) AS topic_id,
+       {Q.vdot("list_transform(CAST(i.embedding AS DOUBLE[]), lambda e: e / (" + Q.vnorm("i.embedding") + " + 1e-12))", Q.vunit("p.embedding"))} AS score
+FROM (SELECT speech_id, image_path, embedding, split_part(image_path, '/', 2) AS corpus, {Q.norm_id("speech_id")} AS sid
+      FROM image_files WHERE embedding IS NOT NULL) i
+JOIN {Q.best_rows()} b ON b.corpus = i.corpus AND b.id = i.sid AND b.top_topic >= 0
+JOIN (SELECT DISTINCT corpus, topic_id, embedding FROM prompt_vectors WHERE prompt_no = 5) p
+  ON p.corpus = i.corpus AND p.topic_id = b.top_topic
+"""
+
+
 def topic_top_images(spark: SparkSession, folder: str) -> DataFrame:
     """Ten best images per topic among the first images of its most probable speeches.
 

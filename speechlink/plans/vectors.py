@@ -21,6 +21,7 @@ from speechlink.functions.text import clean_flat, preview
 from speechlink.operators.gates import GateError
 from speechlink.operators.ranking import first_per_group, top_k
 from speechlink.operators.vectors import mean_vectors
+from speechlink.plans import sqltext as Q
 from speechlink.plans.assignments import TOPIC_COUNTS, best_row_per_speech, forced_rows
 from speechlink.session import run_path
 from speechlink.sources.tables import ORDINAL, speech_rows, table
@@ -59,6 +60,15 @@ def doc_vectors_pool(spark: SparkSession, folder: str) -> DataFrame:
     return pool_chunk_vectors(table(spark, folder, "chunk_vectors"))
 
 
+DOC_VECTORS_POOL_SQL = f"""
+SELECT id, n_chunks, fallback, embedding FROM {Q.vmean(
+    "(SELECT c.id, NOT h.has_windows AS fallback, c.embedding FROM chunk_vectors c "
+    "JOIN (SELECT id, bool_or(chunk_no IS NOT NULL) AS has_windows FROM chunk_vectors GROUP BY id) h ON h.id = c.id "
+    "WHERE (c.chunk_no IS NOT NULL) = h.has_windows)",
+    "id, fallback", "embedding", "n_chunks")}
+"""
+
+
 def unit_doc_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return doc_vectors_pool(spark, folder).select("id", V.l2_normalize(F.col("embedding")).alias("unit"))
 
