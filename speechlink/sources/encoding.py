@@ -12,6 +12,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from speechlink.session import run_path
+
 CANDIDATE_ENCODINGS = ["UTF-8", "windows-1251"]
 BOM = "\ufeff"
 
@@ -45,14 +47,19 @@ def replacement_rows(df: DataFrame) -> int:
 
 
 def read_any_encoding(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
-    """The export at ``path`` decoded with the first candidate encoding that decodes cleanly."""
+    """The export at ``path`` decoded with the first candidate encoding that decodes cleanly.
+
+    The decoded rows are written once as Parquet under the job output folder
+    and read back, so later stages (and recomputation after a lost executor)
+    never depend on the charset setting that decoding needed.
+    """
     for enc in CANDIDATE_ENCODINGS:
         with java_charsets(spark):
             df = read_csv(spark, path, enc)
             clean = replacement_rows(df) == 0
             if clean:
-                df = df.cache()
-                df.count()
+                out = run_path(spark, "decoded_export")
+                df.write.mode("error").parquet(out)
         if clean:
-            return df, enc
+            return spark.read.parquet(out), enc
     raise ValueError(f"{path}: no candidate encoding decodes the export ({CANDIDATE_ENCODINGS})")
