@@ -48,7 +48,7 @@ def forced_rows(best: DataFrame) -> DataFrame:
     return best.select(
         "corpus", "id",
         F.when(F.col("top_topic") == -1, F.lit(0)).otherwise(F.col("top_topic")).alias("forced_topic"),
-        F.least(F.greatest(F.col("top_prob"), F.lit(0.0)), F.lit(1.0)).alias("forced_prob"),
+        F.when(F.col("top_prob").isNotNull(), F.least(F.greatest(F.col("top_prob"), F.lit(0.0)), F.lit(1.0))).alias("forced_prob"),
         F.coalesce(F.col("top_topic") == -1, F.lit(False)).alias("moved"),
     )
 
@@ -63,7 +63,7 @@ def outlier_to_zero(spark: SparkSession, folder: str) -> DataFrame:
 
 OUTLIER_TO_ZERO_SQL = f"""
 SELECT corpus, id, CASE WHEN top_topic = -1 THEN 0 ELSE top_topic END AS forced_topic,
-       least(greatest(top_prob, 0.0), 1.0) AS forced_prob, coalesce(top_topic = -1, false) AS moved
+       CASE WHEN top_prob IS NOT NULL THEN least(greatest(top_prob, 0.0), 1.0) END AS forced_prob, coalesce(top_topic = -1, false) AS moved
 FROM {Q.best_rows()}
 """
 

@@ -77,8 +77,8 @@ def unit_doc_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forced_with_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """Speeches with forced topic (-1 -> 0), clipped probability and unit vector."""
-    forced = forced_rows(best_row_per_speech(spark, folder))
+    """Speeches with a topic (-1 forced to 0), clipped probability and unit vector."""
+    forced = forced_rows(best_row_per_speech(spark, folder)).filter(F.col("forced_topic").isNotNull())
     return forced.join(unit_doc_vectors(spark, folder), "id")
 
 
@@ -172,8 +172,9 @@ def doc_topic_rows(spark: SparkSession, folder: str) -> DataFrame:
 
     Columns: corpus, id, forced_topic, forced_prob, moved, k, infeasible, tau, probs.
     """
-    docs = forced_with_vectors(spark, folder).filter(F.col("forced_prob").isNotNull())
+    docs = forced_with_vectors(spark, folder)
     cents = centroid_arrays(centroids_of(docs))
+    docs = docs.filter(F.col("forced_prob").isNotNull())
     rows = docs.join(cents, "corpus").filter((F.col("forced_topic") >= 0) & (F.col("forced_topic") < F.col("k")))
     scores = V.let(F.col("unit"), lambda u: F.transform("centroids", lambda c: V.dot(u, c)))
     spread = V.let(scores, lambda s: spread_probabilities(s, F.col("forced_topic"), F.col("forced_prob"), F.col("k")))
@@ -247,6 +248,8 @@ def curated_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- representatives
 
 PREVIEW_CHARS = 600
+# Cosines equal to 12 decimals count as ties (they differ only by summation order), so the id decides.
+SIMILARITY_DIGITS = 12
 
 
 def topic_representatives(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
@@ -258,7 +261,7 @@ def topic_representatives(spark: SparkSession, folder: str, k: int = 3) -> DataF
     scored = members.join(cents.select("corpus", "topic_id", "centroid"), ["corpus", "topic_id"]).withColumn(
         "similarity", V.dot(F.col("unit"), F.col("centroid")))
     reps = top_k(scored.select("corpus", "topic_id", "id", "similarity"), ["corpus", "topic_id"],
-                 [F.col("similarity").desc(), F.col("id")], k)
+                 [F.round("similarity", SIMILARITY_DIGITS).desc(), F.col("id")], k)
     texts = speech_rows(spark, folder, with_ordinal=True).select(
         "corpus", norm_id(F.col("id")).alias("id"), ORDINAL, "full_text")
     texts = texts.join(reps.select("corpus", "id").distinct(), ["corpus", "id"], "left_semi")
