@@ -129,7 +129,8 @@ def image_prob_rows(spark: SparkSession, folder: str) -> DataFrame:
     """One row per image: topic ids of its corpus and the softmax of scaled cosines (same order)."""
     imgs = readable_images(spark, folder)
     topics = topic_vector_arrays(prompt_ensemble(spark, folder))
-    rows = imgs.join(topics, "corpus")
+    # one row per corpus holding its K topic vectors (bounded by the model): broadcast
+    rows = imgs.join(F.broadcast(topics), "corpus")
     scores = V.let(V.l2_normalize(F.col("embedding")), lambda u: F.transform(
         "topic_vecs", lambda t: V.dot(u, V.l2_normalize(t)) * SOFTMAX_SCALE))
     return rows.select("corpus", "speech_id", "image_path", "topic_ids", V.softmax(scores).alias("probs"))
@@ -174,17 +175,22 @@ WHERE rn = 1
 # ---------------------------------------------------------------- assigned-topic scores and top images
 
 
-def assigned_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Image score against the single prompt vector of its speech's assigned topic."""
+def assigned_scores(spark: SparkSession, folder: str, imgs: DataFrame | None = None) -> DataFrame:
+    """Image score against the single prompt vector of its speech's assigned topic.
+
+    ``imgs`` (readable images with ``sid``) defaults to every readable image.
+    """
     best = best_row_per_speech(spark, folder).filter(F.col("top_topic") >= 0).select(
         "corpus", F.col("id").alias("sid"), F.col("top_topic").alias("topic_id"), "top_prob")
-    imgs = readable_images(spark, folder).withColumn("sid", norm_id(F.col("speech_id")))
+    if imgs is None:
+        imgs = readable_images(spark, folder).withColumn("sid", norm_id(F.col("speech_id")))
     single = prompt_rows(spark, folder).filter(F.col("prompt_no") == SINGLE_PROMPT).select(
         "corpus", "topic_id", V.l2_normalize(F.col("embedding")).alias("pvec"))
     rows = imgs.join(best, ["corpus", "sid"]).join(single, ["corpus", "topic_id"])
     unit = V.scale(F.col("embedding"), V.norm(F.col("embedding")) + NORM_EPS)
+    extra = [c for c in imgs.columns if c not in ("corpus", "sid", "speech_id", "image_path", "embedding")]
     return rows.select("corpus", "sid", "speech_id", "image_path", F.col("topic_id").cast("int"), "top_prob",
-                       V.dot(unit, F.col("pvec")).alias("score"))
+                       V.dot(unit, F.col("pvec")).alias("score"), *extra)
 
 
 def image_assigned_topic_score(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,14 +211,17 @@ JOIN (SELECT DISTINCT corpus, topic_id, embedding FROM prompt_vectors WHERE prom
 def topic_top_images(spark: SparkSession, folder: str) -> DataFrame:
     """Ten best images per topic among the first images of its most probable speeches.
 
-    Both rankings are row_number filters (first 8 images per speech, first
-    300 candidates per topic, then top 10), which Spark pre-limits in every
-    map task, so a dominant topic or folder never ships all its rows.
+    The first 8 images of every speech are cut before any join (they do not
+    depend on the topic), so a folder holding a large share of all files
+    contributes 8 rows. All three rankings are row_number filters, which
+    Spark pre-limits in every map task (first 8 per speech, first 300
+    candidates per topic, then top 10).
     """
-    scored = assigned_scores(spark, folder)
-    first8 = top_k(scored, ["corpus", "sid"], [F.col("image_path")], FIRST_IMAGES, "img_pos")
+    imgs = readable_images(spark, folder).withColumn("sid", norm_id(F.col("speech_id")))
+    first8 = top_k(imgs, ["corpus", "sid"], [F.col("image_path")], FIRST_IMAGES, "img_pos")
+    scored = assigned_scores(spark, folder, first8)
     walk = [F.col("top_prob").desc_nulls_last(), F.col("sid"), F.col("img_pos")]
-    cands = top_k(first8, ["corpus", "topic_id"], walk, CANDIDATES_PER_TOPIC, "walk_pos")
+    cands = top_k(scored, ["corpus", "topic_id"], walk, CANDIDATES_PER_TOPIC, "walk_pos")
     top = top_k(cands, ["corpus", "topic_id"], [F.col("score").desc(), F.col("walk_pos")], TOP_IMAGES, "rank")
     return top.select("corpus", "topic_id", F.col("rank").cast("int"), "speech_id", "image_path", "score")
 

@@ -102,7 +102,8 @@ def resolve_links(spark: SparkSession, folder: str) -> DataFrame:
     """Every <a href> on listing pages resolved to an absolute URL."""
     links = page_links(table(spark, folder, "listing_pages"), H.A_HREF)
     hosts = corpus_hosts(links)
-    out = links.join(hosts, "corpus", "left").withColumn("abs_url", resolve(F.col("raw_href"), F.col("corpus_host"), "http"))
+    # one host row per corpus: broadcast, so links are never shuffled on a 4-value key
+    out = links.join(F.broadcast(hosts), "corpus", "left").withColumn("abs_url", resolve(F.col("raw_href"), F.col("corpus_host"), "http"))
     return out.select("listing_id", "position", "raw_href", "abs_url", host_of(F.col("abs_url")).alias("host"))
 
 
@@ -123,7 +124,7 @@ def listing_items(listing: DataFrame) -> DataFrame:
     all_links = page_links(valid.select("listing_id", "corpus", "html"), H.A_HREF)
     hosts = corpus_hosts(all_links)
     meta = chosen.select("listing_id", "run_id", "page_num")
-    items = items.join(meta, "listing_id").join(hosts, "corpus", "left")
+    items = items.join(meta, "listing_id").join(F.broadcast(hosts), "corpus", "left")
     items = items.withColumn("url", resolve(F.col("raw_href"), F.col("corpus_host"), "https")).withColumn("id", id_from_url(F.col("url")))
     return items.select("corpus", "run_id", "page_num", "listing_id", "position", "url", "id")
 

@@ -175,7 +175,9 @@ def doc_topic_rows(spark: SparkSession, folder: str) -> DataFrame:
     docs = forced_with_vectors(spark, folder)
     cents = centroid_arrays(centroids_of(docs))
     docs = docs.filter(F.col("forced_prob").isNotNull())
-    rows = docs.join(cents, "corpus").filter((F.col("forced_topic") >= 0) & (F.col("forced_topic") < F.col("k")))
+    # one row per corpus with its K centroids (bounded by the model): broadcast, so speeches are
+    # never shuffled on the 4-value corpus key
+    rows = docs.join(F.broadcast(cents), "corpus").filter((F.col("forced_topic") >= 0) & (F.col("forced_topic") < F.col("k")))
     scores = V.let(F.col("unit"), lambda u: F.transform("centroids", lambda c: V.dot(u, c)))
     spread = V.let(scores, lambda s: spread_probabilities(s, F.col("forced_topic"), F.col("forced_prob"), F.col("k")))
     rows = rows.withColumn("spread", spread)
