@@ -253,7 +253,8 @@ WHERE NOT EXISTS (SELECT 1 FROM topic_dim d WHERE d.corpus = 's1_en' AND d.topic
 
 
 def assert_unique(df: DataFrame, keys: list[str], side: str) -> None:
-    dup = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").limit(1).collect()
+    """Raise naming the first repeated key (in key order); only repeated keys are sorted."""
+    dup = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").orderBy(*keys).limit(1).collect()
     if dup:
         raise GateError(f"{side}: key {dup[0].asDict()} occurs more than once; a one-to-one join needs unique keys")
 
