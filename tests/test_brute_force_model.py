@@ -157,3 +157,68 @@ def test_run_log_counts(spark, data_root):
     best, _, _, rows = model(folder)
     assert row.n_speeches == len(best)
     assert row.n_doc_topic == sum(len(q) for _, _, q, _ in rows.values())
+
+
+def npmi_mean(lists, texts):
+    """Mean over lists of the mean NPMI of each list's word pairs, over 10-token windows of ``texts``."""
+    from itertools import combinations
+
+    vocab = {w for ws in lists for w in ws}
+    windows, per_word, per_pair = 0, Counter(), Counter()
+    for toks in texts:
+        for s in range(max(len(toks) - 9, 1) if toks else 0):
+            present = sorted(set(toks[s:s + 10]) & vocab)
+            windows += 1
+            per_word.update(present)
+            per_pair.update(combinations(present, 2))
+    means = []
+    for ws in lists:
+        vals = []
+        for a, b in combinations(sorted(set(ws)), 2):
+            pa, pb, pab = per_word[a] / windows, per_word[b] / windows, per_pair[(a, b)] / windows
+            try:
+                v = math.log((pab + 1e-12) / (pa * pb)) / -math.log(pab + 1e-12)
+            except (ZeroDivisionError, ValueError):
+                v = 0.0
+            vals.append(v if math.isfinite(v) else 0.0)
+        means.append(sum(vals) / len(vals) if vals else 0.0)
+    return sum(means) / len(means) if means else 0.0
+
+
+def test_k_sweep(spark, data_root):
+    import re
+    from itertools import combinations
+
+    folder = f"{data_root}/sf0.01"
+    best, doc, _, _ = model(folder)
+    recs = records(folder)
+    exp = []
+    for c in sorted({c for c, _ in best}):
+        start = {i: t for (cc, i), (t, _) in best.items() if cc == c and i in doc and t is not None}
+        k0 = len({t for t in start.values() if t >= 0})
+        levels = {k0: start, **reduce(start, doc)}
+        corpus_texts = [re.findall(r"[^\W_]+", (r["full_text"] or "").lower()) for r in recs if r["corpus"] == c]
+        for k, assign in levels.items():
+            tf = defaultdict(Counter)
+            for r in recs:
+                i = norm_id(r["id"])
+                if r["corpus"] == c and i in assign and assign[i] >= 0:
+                    tf[assign[i]].update(t for t in re.findall(r"[^\W_]+", (r["full_text"] or "").lower()) if len(t) >= 4)
+            lists = {t: [w for w, _ in sorted(cnt.items(), key=lambda x: (-x[1], x[0]))[:10]] for t, cnt in tf.items()}
+            words = [w for ws in lists.values() for w in ws]
+            diversity = len(set(words)) / len(words) if words else 0.0
+            members = defaultdict(list)
+            for i, t in assign.items():
+                if t >= 0:
+                    members[t].append(doc[i])
+            cents = {t: np.mean(v, axis=0) for t, v in members.items()}
+
+            def cos(a, b):
+                return float(a @ b) / ((np.linalg.norm(a) or 1.0) * (np.linalg.norm(b) or 1.0))
+
+            sims = [cos(u, cents[t]) for t, us in members.items() if len(us) >= 2 for u in us]
+            pairs = [1 - cos(cents[a], cents[b]) for a, b in combinations(sorted(cents), 2)]
+            exp.append((c, k, r9(npmi_mean(list(lists.values()), corpus_texts)), r9(diversity),
+                        r9(sum(sims) / len(sims)) if sims else None, r9(sum(pairs) / len(pairs) if pairs else 0.0)))
+    got = [(g.corpus, g.k, r9(g.coherence), r9(g.diversity), r9(g.compactness), r9(g.separation)) for g in topics.k_sweep(spark, folder).collect()]
+    same(got, exp)
