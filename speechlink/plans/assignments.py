@@ -220,7 +220,7 @@ def gate_topic_domain(spark: SparkSession, folder: str) -> DataFrame:
     """Forced topics with no (corpus, topic_id) in the topic dictionary, with their speech counts."""
     forced = forced_rows(best_row_per_speech(spark, folder))
     dim = table(spark, folder, "topic_dim").select("corpus", F.col("topic_id").alias("forced_topic")).distinct()
-    bad = forced.join(dim, ["corpus", "forced_topic"], "left_anti")
+    bad = forced.join(F.broadcast(dim), ["corpus", "forced_topic"], "left_anti")
     return bad.groupBy("corpus", F.col("forced_topic").alias("topic_id")).agg(F.count(F.lit(1)).alias("n"))
 
 

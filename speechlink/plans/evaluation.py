@@ -89,7 +89,7 @@ def _label_grid(mapped: DataFrame, universe: DataFrame, by: list[str]) -> DataFr
 def topic_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Per-label and micro/macro precision, recall and F1 of mapped dominant topics vs declared labels."""
     universe = label_universe(spark, folder)
-    mapped = joined_docs(spark, folder).join(themes(spark, folder), "topic_id")
+    mapped = joined_docs(spark, folder).join(F.broadcast(themes(spark, folder)), "topic_id")
     per = label_counts(mapped, universe)
     p, r, f = prf(F.col("tp"), F.col("fp"), F.col("fn"))
     per = per.select("label", "tp", "fp", "fn", p.alias("precision"), r.alias("recall"), f.alias("f1"))
@@ -115,7 +115,7 @@ def eval_by_mapping_set(spark: SparkSession, folder: str) -> DataFrame:
     t = table(spark, folder, "theme_map").filter(F.col("declared_theme") != NO_THEME).select(
         "topic_id", F.col("declared_theme").alias("theme"), "confidence").join(sets, "confidence").drop("confidence")
     docs = joined.withColumn("mapping_set", F.explode(F.array(*[F.lit(n) for n, _ in MAPPING_SETS])))
-    docs = docs.join(t, ["mapping_set", "topic_id"], "left")
+    docs = docs.join(F.broadcast(t), ["mapping_set", "topic_id"], "left")
     docs = docs.withColumn("hit", F.coalesce(F.array_contains("labels", F.col("theme")), F.lit(False)).cast("int"))
     head = docs.groupBy("mapping_set").agg(
         F.count(F.lit(1)).alias("n_docs"), F.count("theme").alias("n_mapped"), F.avg("hit").alias("hit_rate_all"),
@@ -142,7 +142,7 @@ def distinct_id_counts(spark: SparkSession, folder: str) -> DataFrame:
     assigned = best_row_per_speech(spark, folder).filter(F.col("corpus") == EVAL_CORPUS).select("id")
     declared = declared_rows(spark, folder).select("id")
     joined = joined_docs(spark, folder)
-    mapped = joined.join(themes(spark, folder), "topic_id")
+    mapped = joined.join(F.broadcast(themes(spark, folder)), "topic_id")
     stages = [("assigned", assigned), ("declared", declared), ("joined", joined.select("id")), ("mapped", mapped.select("id"))]
     out = None
     for name, df in stages:

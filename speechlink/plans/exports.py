@@ -30,7 +30,8 @@ def long_tables(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("speech").alias("kind"), "corpus", "id", F.lit(None).cast("string").alias("image_path"), "topic_id", "probability")
     image = image_long(spark, folder).select(F.lit("image").alias("kind"), "corpus", "id", "image_path", "topic_id", "probability")
     dim = table(spark, folder, "topic_dim").dropDuplicates(["corpus", "topic_id"]).select("corpus", "topic_id", "topic_label", "topic_group")
-    return speech.unionByName(image).join(dim, ["corpus", "topic_id"], "left").select(*LONG_COLUMNS)
+    # the topic dictionary is fixed-size; broadcast it so the N x K rows never shuffle on ~K keys
+    return speech.unionByName(image).join(F.broadcast(dim), ["corpus", "topic_id"], "left").select(*LONG_COLUMNS)
 
 
 def export_long_tables(spark: SparkSession, folder: str) -> DataFrame:

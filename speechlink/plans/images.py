@@ -153,7 +153,7 @@ def image_best_of(rows: DataFrame, dim: DataFrame) -> DataFrame:
     best = rows.select("corpus", "speech_id", "image_path", F.element_at("topic_ids", idx + 1).alias("topic_id"),
                        F.element_at("probs", idx + 1).alias("probability"))
     d = dim.dropDuplicates(["corpus", "topic_id"]).select("corpus", "topic_id", "topic_label", "topic_group")
-    return best.join(d, ["corpus", "topic_id"], "left").select(
+    return best.join(F.broadcast(d), ["corpus", "topic_id"], "left").select(
         "corpus", "speech_id", store_relative(F.col("image_path")).alias("norm_path"), "topic_id", "probability", "topic_label", "topic_group")
 
 
@@ -186,7 +186,8 @@ def assigned_scores(spark: SparkSession, folder: str, imgs: DataFrame | None = N
         imgs = readable_images(spark, folder).withColumn("sid", norm_id(F.col("speech_id")))
     single = prompt_rows(spark, folder).filter(F.col("prompt_no") == SINGLE_PROMPT).select(
         "corpus", "topic_id", V.l2_normalize(F.col("embedding")).alias("pvec"))
-    rows = imgs.join(best, ["corpus", "sid"]).join(single, ["corpus", "topic_id"])
+    # prompt vectors are fixed-size (one per topic): broadcast, never a shuffle on the topic key
+    rows = imgs.join(best, ["corpus", "sid"]).join(F.broadcast(single), ["corpus", "topic_id"])
     unit = V.scale(F.col("embedding"), V.norm(F.col("embedding")) + NORM_EPS)
     extra = [c for c in imgs.columns if c not in ("corpus", "sid", "speech_id", "image_path", "embedding")]
     return rows.select("corpus", "sid", "speech_id", "image_path", F.col("topic_id").cast("int"), "top_prob",
@@ -320,7 +321,7 @@ def master_table(spark: SparkSession, folder: str) -> DataFrame:
     m = recs.join(best, ["corpus", "sid"], "left")
     m = m.withColumn("topic", F.when(F.col("top_topic") >= 0, F.col("top_topic")))
     m = m.withColumn("prob", F.when(F.col("topic").isNotNull(), F.col("top_prob"))).drop("top_topic", "top_prob")
-    m = m.join(dim, ["corpus", "topic"], "left")
+    m = m.join(F.broadcast(dim), ["corpus", "topic"], "left")
     ibest = image_best_of(image_prob_rows(spark, folder), table(spark, folder, "topic_dim"))
     return attach_image_arrays(m, image_arrays_by_list(recs, ibest))
 
