@@ -17,7 +17,7 @@ from speechlink.functions.lists import declared_labels
 from speechlink.plans import sqltext as Q
 from speechlink.plans.assignments import best_row_per_speech
 from speechlink.plans.vectors import dominant_topic
-from speechlink.sources.tables import ORDINAL, speech_rows, table
+from speechlink.sources.tables import TABLE_ORDER, speech_rows, table
 
 EVAL_CORPUS = "s1_en"
 NO_THEME = "none"
@@ -28,7 +28,7 @@ MAPPING_SETS = [("all", ["high", "medium", "low"]), ("high_medium", ["high", "me
 def declared_rows(spark: SparkSession, folder: str, corpus: str = EVAL_CORPUS) -> DataFrame:
     """Rows of ``corpus`` with a non-empty declared label list and a non-NULL id (with table ordinal)."""
     recs = speech_rows(spark, folder, with_ordinal=True).filter(F.col("corpus") == corpus)
-    df = recs.select(ORDINAL, norm_id(F.col("id")).alias("id"), declared_labels(F.col("declared_topics")).alias("labels"))
+    df = recs.select(TABLE_ORDER, norm_id(F.col("id")).alias("id"), declared_labels(F.col("declared_topics")).alias("labels"))
     return df.filter(F.col("id").isNotNull() & (F.size("labels") > 0))
 
 
@@ -39,7 +39,7 @@ def label_universe(spark: SparkSession, folder: str) -> DataFrame:
 def declared_docs(spark: SparkSession, folder: str) -> DataFrame:
     """One declared row per normalized id: the first in table order."""
     rows = declared_rows(spark, folder)
-    return rows.groupBy("id").agg(F.min_by("labels", ORDINAL).alias("labels"))
+    return rows.groupBy("id").agg(F.min_by("labels", TABLE_ORDER).alias("labels"))
 
 
 def themes(spark: SparkSession, folder: str, confidences: list[str] | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from speechlink.operators.vectors import mean_vectors
 from speechlink.plans import sqltext as Q
 from speechlink.plans.assignments import TOPIC_COUNTS, best_row_per_speech, forced_rows
 from speechlink.session import run_path
-from speechlink.sources.tables import ORDINAL, speech_rows, table
+from speechlink.sources.tables import TABLE_ORDER, speech_rows, table
 
 TAU_BASE = 1.7
 TAU_STEPS = 12
@@ -265,9 +265,9 @@ def topic_representatives(spark: SparkSession, folder: str, k: int = 3) -> DataF
     reps = top_k(scored.select("corpus", "topic_id", "id", "similarity"), ["corpus", "topic_id"],
                  [F.round("similarity", SIMILARITY_DIGITS).desc(), F.col("id")], k)
     texts = speech_rows(spark, folder, with_ordinal=True).select(
-        "corpus", norm_id(F.col("id")).alias("id"), ORDINAL, "full_text")
+        "corpus", norm_id(F.col("id")).alias("id"), TABLE_ORDER, "full_text")
     texts = texts.join(reps.select("corpus", "id").distinct(), ["corpus", "id"], "left_semi")
-    first = texts.groupBy("corpus", "id").agg(F.min_by("full_text", ORDINAL).alias("full_text"),
+    first = texts.groupBy("corpus", "id").agg(F.min_by("full_text", TABLE_ORDER).alias("full_text"),
                                               F.count(F.lit(1)).alias("_n"))
     out = reps.join(first, ["corpus", "id"], "left")
     return out.select("corpus", "topic_id", F.col("rank").cast("int"), "id", "similarity",

@@ -18,6 +18,7 @@ TABLES = (
 )
 
 ORDINAL = "_row_ordinal"
+TABLE_ORDER = "_table_order"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,12 +28,16 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def speech_rows(spark: SparkSession, folder: str, with_ordinal: bool = False) -> DataFrame:
     """speech_records without stray header lines (id equal to 'ID'/'id').
 
-    ``with_ordinal`` adds a row ordinal that follows table order (file split,
-    then row), used where "first row in table order" decides.
+    ``with_ordinal`` adds two columns: ``ORDINAL``, a compact unique row key
+    (stable when a lost task is recomputed), and ``TABLE_ORDER``, the row's
+    (file path, row index in file) from the Parquet scan metadata, which
+    orders rows as the table stores them however files are split into tasks;
+    it decides wherever "first row in table order" counts.
     """
     df = table(spark, folder, "speech_records")
     if with_ordinal:
-        df = df.withColumn(ORDINAL, F.monotonically_increasing_id())
+        df = df.withColumn(ORDINAL, F.monotonically_increasing_id()).withColumn(
+            TABLE_ORDER, F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")))
     return df.filter(~is_header_id(F.col("id")))
 
 
