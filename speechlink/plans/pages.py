@@ -142,7 +142,8 @@ def cut_runs(listing: DataFrame, items: DataFrame) -> DataFrame:
     w = Window.partitionBy("run_id").orderBy("page_num")
     pages = pages.withColumn("stop_here", F.col("empty") & F.lead("empty", 1).over(w))
     cutoff = pages.filter("stop_here").groupBy("run_id").agg(F.min("page_num").alias("cutoff"))
-    kept = items.join(cutoff, "run_id", "left")
+    # one cutoff row per crawl run: broadcast, so items never shuffle on the few run ids
+    kept = items.join(F.broadcast(cutoff), "run_id", "left")
     return kept.filter(F.col("cutoff").isNull() | (F.col("page_num") < F.col("cutoff"))).drop("cutoff")
 
 
