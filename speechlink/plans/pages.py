@@ -310,8 +310,9 @@ def append_gallery_images(spark: SparkSession, folder: str) -> DataFrame:
                        F.regexp_replace(path, "/$", "").alias("path"),
                        F.regexp_replace(F.regexp_replace(H.first_group(F.col("html"), H.GALLERY_HREF), r"^(?:https?:)?//[^/]*", ""), "/$", "").alias("gallery_path"),
                        page_images(F.col("html")).alias("imgs"))
-    gallery = pages.select(F.col("corpus").alias("g_corpus"), F.col("path").alias("g_path"), F.col("imgs").alias("g_imgs"))
-    gallery = first_per_group(gallery, ["g_corpus", "g_path"], [F.col("g_path")])
+    gallery = pages.select(F.col("corpus").alias("g_corpus"), F.col("path").alias("g_path"), F.col("imgs").alias("g_imgs"),
+                           F.col("page_id").alias("g_page_id"))
+    gallery = first_per_group(gallery, ["g_corpus", "g_path"], [F.col("g_page_id")]).drop("g_page_id")
     main = pages.filter(~F.coalesce(pages["path"].rlike(r"/photos?/"), F.lit(False)))
     joined = main.join(gallery, (main["corpus"] == gallery["g_corpus"]) & (main["gallery_path"] == gallery["g_path"]), "left")
     tagged = F.concat(
