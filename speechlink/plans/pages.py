@@ -188,18 +188,24 @@ def pending_speeches(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- article pages
 
 
-def article_fields(df: DataFrame) -> DataFrame:
+def article_field_columns(with_title: bool = True) -> list[Column]:
+    """Speech id, title, date, time, place and image count of a page, as columns over ``url`` and ``html``."""
     html = F.col("html")
     dt = H.first_group(html, H.TIME_DT)
     p_date = H.first_group(html, H.DATE_P)
     date_from_dt = F.try_to_date(F.substring(dt, 1, 10), "yyyy-MM-dd")
-    return df.select(
-        "page_id", id_from_url(F.col("url")).alias("speech_id"), H.page_title(html).alias("title"),
+    title = [H.page_title(html).alias("title")] if with_title else []
+    return [
+        id_from_url(F.col("url")).alias("speech_id"), *title,
         F.when(dt.isNotNull(), date_from_dt).otherwise(parse_long_date(H.text_of(p_date)).date_value).alias("pub_date"),
         F.nullif(F.regexp_extract(dt, r"T(\d{2}:\d{2})", 1), F.lit("")).alias("pub_time"),
         F.trim(H.first_group(html, H.PLACE_DIV)).alias("place"),
         H.n_images(html).alias("n_images"),
-    )
+    ]
+
+
+def article_fields(df: DataFrame) -> DataFrame:
+    return df.select("page_id", *article_field_columns())
 
 
 def valid_articles(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,8 +347,10 @@ def article_record_extract(spark: SparkSession, folder: str) -> DataFrame:
     art = valid_articles(spark, folder)
     html = F.col("html")
     title_tag = H.text_of(H.first_group(html, H.TITLE_TAG))
+    # every field comes from the same row in one projection: no join of the page table with itself
     rec = art.select(
         "page_id", "corpus", F.regexp_replace(F.col("url"), r"[?#].*$", "").alias("url"), "fetched_at",
+        *article_field_columns(with_title=False),
         F.coalesce(H.page_title(html), F.regexp_replace(title_tag, r"\s+-\s+[^-]*$", "")).alias("title"),
         H.text_of(H.first_group(html, H.META_DESC)).alias("page_summary"),
         body_text(html).alias("full_text"),
@@ -351,8 +359,6 @@ def article_record_extract(spark: SparkSession, folder: str) -> DataFrame:
         page_images(html).alias("_imgs"),
         photo_count(html).alias("declared_images_count"),
     )
-    basic = article_fields(art.select("page_id", "url", "html"))
-    rec = rec.join(basic.drop("title"), "page_id")
 
     def tags_of(kind: str) -> Column:
         return F.array_distinct(F.filter(F.flatten(F.transform(F.filter("_tags", lambda x: x["kind"] == kind), lambda x: x["tags"])), lambda t: t != ""))
