@@ -283,20 +283,42 @@ def image_arrays_by_list(records: DataFrame, best: DataFrame) -> DataFrame:
     )
 
 
+# Join key of a record and its speech: the normalized id, with '' standing for a missing id
+# (a normalized id is never empty), so records without an id still meet their own image arrays.
+SPEECH_KEY = "_speech_key"
+ARRAY_TYPES = {"image_topics": "array<int>", "image_scores": "array<double>", "image_labels": "array<string>",
+               "image_groups": "array<string>"}
+
+
+def speech_key(sid: Column) -> Column:
+    return F.coalesce(sid, F.lit(""))
+
+
 def attach_image_arrays(records: DataFrame, arrays: DataFrame) -> DataFrame:
-    a = arrays.select(*[F.col(c).alias(f"_a_{c}") for c in LIST_KEY], "image_topics", "image_scores", "image_labels", "image_groups")
-    cond = [records[c].eqNullSafe(a[f"_a_{c}"]) for c in LIST_KEY]
-    out = records.join(a, cond, "left").drop(*[f"_a_{c}" for c in LIST_KEY])
-    empty = {"image_topics": "array<int>", "image_scores": "array<double>", "image_labels": "array<string>", "image_groups": "array<string>"}
-    for c, t in empty.items():
-        out = out.withColumn(c, F.coalesce(F.col(c), F.array().cast(t)))
-    return out
+    """Records (with corpus, ``SPEECH_KEY`` and stored_image_filepaths) with their four image arrays.
+
+    The arrays of a speech's distinct image lists (a few at most, one per
+    differing refetch) are grouped per (corpus, speech) and joined on that
+    key; each record then picks the entry of its own list. Joining on the
+    speech key, not the list text, lets this join share the partitioning of
+    the record's other joins on the same key, so the wide record rows are
+    shuffled once.
+    """
+    per_speech = arrays.withColumn(SPEECH_KEY, speech_key(F.col("sid"))).groupBy("corpus", SPEECH_KEY).agg(
+        F.collect_list(F.struct(F.col("stored_image_filepaths").alias("list"), *ARRAY_TYPES)).alias("_lists"))
+    out = records.join(per_speech, ["corpus", SPEECH_KEY], "left")
+    own = F.try_element_at(F.filter(F.coalesce(F.col("_lists"), F.array()),
+                                    lambda e: e["list"].eqNullSafe(F.col("stored_image_filepaths"))), F.lit(1))
+    for c, t in ARRAY_TYPES.items():
+        out = out.withColumn(c, F.coalesce(own[c], F.array().cast(t)))
+    return out.drop("_lists")
 
 
 def image_topic_arrays(spark: SparkSession, folder: str) -> DataFrame:
     recs = speech_rows(spark, folder).withColumn("sid", norm_id(F.col("id")))
     best = image_best_of(image_prob_rows(spark, folder), table(spark, folder, "topic_dim"))
-    out = attach_image_arrays(recs.select("id", *LIST_KEY), image_arrays_by_list(recs, best))
+    keyed = recs.select("id", *LIST_KEY, speech_key(F.col("sid")).alias(SPEECH_KEY))
+    out = attach_image_arrays(keyed, image_arrays_by_list(recs, best))
     return out.select("id", "corpus", "image_topics", "image_scores", "image_labels", "image_groups")
 
 
@@ -315,15 +337,15 @@ def master_table(spark: SparkSession, folder: str) -> DataFrame:
     for name, cols in MASTER_REQUIRED.items():
         require_columns(table(spark, folder, name), cols, name)
     recs = speech_rows(spark, folder).withColumn("sid", norm_id(F.col("id")))
-    best = best_row_per_speech(spark, folder).select("corpus", F.col("id").alias("sid"), "top_topic", "top_prob")
+    best = best_row_per_speech(spark, folder).select("corpus", F.col("id").alias(SPEECH_KEY), "top_topic", "top_prob")
     dim = table(spark, folder, "topic_dim").dropDuplicates(["corpus", "topic_id"]).select(
         "corpus", F.col("topic_id").alias("topic"), "topic_label", "topic_group")
-    m = recs.join(best, ["corpus", "sid"], "left")
+    m = recs.withColumn(SPEECH_KEY, speech_key(F.col("sid"))).join(best, ["corpus", SPEECH_KEY], "left")
     m = m.withColumn("topic", F.when(F.col("top_topic") >= 0, F.col("top_topic")))
     m = m.withColumn("prob", F.when(F.col("topic").isNotNull(), F.col("top_prob"))).drop("top_topic", "top_prob")
     m = m.join(F.broadcast(dim), ["corpus", "topic"], "left")
     ibest = image_best_of(image_prob_rows(spark, folder), table(spark, folder, "topic_dim"))
-    return attach_image_arrays(m, image_arrays_by_list(recs, ibest))
+    return attach_image_arrays(m, image_arrays_by_list(recs, ibest)).drop(SPEECH_KEY)
 
 
 def curated_master(spark: SparkSession, folder: str) -> DataFrame:
