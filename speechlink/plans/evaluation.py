@@ -32,6 +32,11 @@ def declared_rows(spark: SparkSession, folder: str, corpus: str = EVAL_CORPUS) -
     return df.filter(F.col("id").isNotNull() & (F.size("labels") > 0))
 
 
+def declared_subset(spark: SparkSession, folder: str) -> DataFrame:
+    """The evaluated speeches: every s1_en record with a normalized id and a non-empty declared label list."""
+    return declared_rows(spark, folder).select("id", "labels")
+
+
 def label_universe(spark: SparkSession, folder: str) -> DataFrame:
     return declared_rows(spark, folder).select(F.explode("labels").alias("label")).distinct()
 

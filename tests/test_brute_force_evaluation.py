@@ -104,3 +104,14 @@ def test_distinct_id_counts(spark, folder):
     exp = [("assigned", len({i for (c, i) in best if c == "s1_en"})), ("declared", len(docs)),
            ("joined", len(joined)), ("mapped", len(mapped))]
     same([tuple(g) for g in evaluation.distinct_id_counts(spark, folder).collect()], exp)
+
+
+def test_declared_subset(spark, folder):
+    exp = []
+    for r in pq.read_table(f"{folder}/speech_records.parquet").to_pylist():
+        if (r["id"] or "").strip() in ("ID", "id") or r["corpus"] != "s1_en":
+            continue
+        i, labels = norm_id(r["id"]), declared(r["declared_topics"])
+        if i is not None and labels:
+            exp.append((i, tuple(labels)))
+    same([(g.id, tuple(g.labels)) for g in evaluation.declared_subset(spark, folder).collect()], exp)
