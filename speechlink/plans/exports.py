@@ -8,12 +8,11 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speechlink.functions.paths import path_corpus
 from speechlink.plans.assignments import TOPIC_COUNTS, best_row_per_speech
 from speechlink.plans.images import SOFTMAX_SCALE, image_prob_rows
 from speechlink.plans.topics import MIN_TOPIC_SIZE, SEED
 from speechlink.plans.vectors import TAU_BASE, TAU_STEPS, doc_topic_rows, explode_probs
-from speechlink.session import path_exists, run_path, table_path
+from speechlink.session import run_path, table_path
 from speechlink.sources.tables import table
 
 LONG_COLUMNS = ["kind", "corpus", "id", "image_path", "topic_id", "topic_label", "topic_group", "probability"]
