@@ -247,24 +247,27 @@ def gazetteer_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _mentions(rows: DataFrame, names: DataFrame, text_col: str, step: str, max_words: int) -> DataFrame:
-    """Gazetteer mentions in ``text_col``: one row per (row, key) with count, first position, first spelling.
+    """Gazetteer mentions in ``text_col``: the chosen mention per row (most mentions, then first seen).
 
-    Texts are cut into word tokens with positions; n-grams of up to
-    ``max_words`` tokens are equi-joined with the gazetteer keys, so the
-    planner broadcasts a small gazetteer and shuffles a large one.
+    Word tokens and their n-grams of up to ``max_words`` tokens are built
+    inside each row with array functions (no shuffle), exploded and
+    equi-joined with the gazetteer keys; only the hits are aggregated.
     """
-    toks = rows.select(ORDINAL, F.posexplode(F.regexp_extract_all(F.col(text_col), F.lit(r"([\p{L}\p{N}_]+)"), 1)).alias("pos", "tok"))
-    grams = None
-    for n in range(1, max_words + 1):
-        if n == 1:
-            g = toks.select(ORDINAL, "pos", F.col("tok").alias("raw"))
-        else:
-            w = Window.partitionBy(ORDINAL).orderBy("pos")
-            parts = [F.col("tok")] + [F.lead("tok", k).over(w) for k in range(1, n)]
-            g = toks.select(ORDINAL, "pos", F.concat_ws(" ", *parts).alias("raw"),
-                            F.lead("tok", n - 1).over(w).alias("_last")).filter(F.col("_last").isNotNull()).drop("_last")
-        grams = g if grams is None else grams.unionByName(g)
-    hits = grams.withColumn("key", F.lower("raw")).join(names, "key")
+    toks = F.regexp_extract_all(F.col(text_col), F.lit(r"([\p{L}\p{N}_]+)"), 1)
+
+    def grams(t: Column) -> Column:
+        empty = F.array().cast("array<struct<pos:int,raw:string>>")
+
+        def of_length(n: int) -> Column:
+            # n-grams starting at 0 .. size - n; none when the text is shorter than n words
+            gram = F.transform(F.sequence(F.lit(0), F.size(t) - n),
+                               lambda i: F.struct(i.alias("pos"), F.array_join(F.slice(t, i + 1, n), " ").alias("raw")))
+            return F.when(F.size(t) >= n, gram).otherwise(empty)
+
+        return F.flatten(F.array(*[of_length(n) for n in range(1, max_words + 1)]))
+
+    g = rows.select(ORDINAL, F.explode(V.let(F.coalesce(toks, F.array().cast("array<string>")), grams)).alias("g"))
+    hits = g.select(ORDINAL, F.col("g.pos").alias("pos"), F.col("g.raw").alias("raw")).withColumn("key", F.lower("raw")).join(names, "key")
     agg = hits.groupBy(ORDINAL, "key").agg(F.count(F.lit(1)).alias("n"), F.min("pos").alias("first_pos"),
                                            F.min_by("raw", "pos").alias("spelling"))
     w = Window.partitionBy(ORDINAL).orderBy(F.col("n").desc(), F.col("first_pos"))
