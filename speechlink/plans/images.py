@@ -240,8 +240,12 @@ def image_ref_alignment(spark: SparkSession, folder: str, sample: int = 20) -> D
     """Referenced image paths against the image store; fails when none of them exists."""
     refs = reference_rows(spark, folder)
     files = table(spark, folder, "image_files").select(store_relative(F.col("image_path")).alias("norm_path")).distinct()
-    out = refs.join(files.withColumn("exists", F.lit(True)), "norm_path", "left").select(
+    aligned = refs.join(files.withColumn("exists", F.lit(True)), "norm_path", "left").select(
         "norm_path", F.substring_index("norm_path", "/", 1).alias("ref_id"), F.coalesce("exists", F.lit(False)).alias("exists"))
+    # written once: the counts, the missing sample and the returned rows all read the same table
+    path = run_path(spark, "image_ref_alignment")
+    aligned.write.mode("error").parquet(path)
+    out = spark.read.parquet(path)
     counts = out.agg(F.count_if("exists").alias("n_exists"), F.count_if(~F.col("exists")).alias("n_missing")).first()
     missing = [r[0] for r in out.filter(~F.col("exists")).orderBy("norm_path").limit(sample).collect()]
     print(f"image_ref_alignment: {counts['n_exists']} existing, {counts['n_missing']} missing; first missing: {missing}")
