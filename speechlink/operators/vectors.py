@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def mean_vectors(df: DataFrame, group: list[str], vec: str, out: str = "embedding", count_col: str | None = None) -> DataFrame:
-    """Component-wise mean (double precision) of ``vec`` per group."""
+def mean_vectors(df: DataFrame, group: list[str], vec: str, out: str = "embedding", count_col: str | None = None,
+                 extra: tuple[Column, ...] = ()) -> DataFrame:
+    """Component-wise mean (double precision) of ``vec`` per group, with further aggregates ``extra``."""
     aggs = [vector_to_array(Summarizer.mean(array_to_vector(F.col(vec).cast("array<double>")))).alias(out)]
     if count_col:
         aggs.append(F.count(F.lit(1)).alias(count_col))
-    return df.groupBy(*group).agg(*aggs)
+    return df.groupBy(*group).agg(*aggs, *extra)
 
 
 def sum_vectors(df: DataFrame, group: list[str], vec: str, out: str = "vsum", count_col: str = "n") -> DataFrame:

@@ -102,11 +102,16 @@ def check_complete(cents: DataFrame, counts: dict[str, int] = TOPIC_COUNTS) -> N
 def topic_centroids(spark: SparkSession, folder: str) -> DataFrame:
     """One unit centroid per topic, outliers counted in topic 0; fails on an empty topic."""
     docs = forced_with_vectors(spark, folder)
-    cents = centroids_of(docs)
+    m = mean_vectors(docs, ["corpus", "forced_topic"], "unit", "mean", "n_docs", (F.count_if("moved").alias("n_moved"),))
+    # one row per topic, written once: the completeness check, the moved count and the result read it
+    path = run_path(spark, "topic_centroids")
+    m.select("corpus", F.col("forced_topic").cast("int").alias("topic_id"), "n_docs", "n_moved",
+             V.l2_normalize(F.col("mean")).alias("centroid")).write.mode("error").parquet(path)
+    cents = spark.read.parquet(path)
     check_complete(cents)
-    moved = {r["corpus"]: r["n"] for r in docs.groupBy("corpus").agg(F.count_if("moved").alias("n")).collect()}
+    moved = {r["corpus"]: r["n"] for r in cents.groupBy("corpus").agg(F.sum("n_moved").alias("n")).collect()}
     print(f"topic_centroids: outliers moved to topic 0 per corpus {moved}")
-    return cents.select("corpus", F.col("topic_id").cast("int"), "n_docs", "centroid")
+    return cents.select("corpus", "topic_id", "n_docs", "centroid")
 
 
 def centroid_arrays(cents: DataFrame, counts: dict[str, int] = TOPIC_COUNTS) -> DataFrame:
