@@ -238,6 +238,10 @@ def prob_matrix_qa(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(others_reach).alias("n_not_dominant"),
         F.count_if("infeasible").alias("n_infeasible"),
     )
+    # one row per corpus, written once: the row-sum gate and the result read the same table
+    path = run_path(spark, "prob_matrix_qa")
+    out.write.mode("error").parquet(path)
+    out = spark.read.parquet(path)
     worst = out.agg(F.max("max_sum_err")).first()[0]
     if worst is not None and worst > SUM_TOLERANCE:
         raise GateError(f"probability rows do not sum to 1 (max error {worst})")
