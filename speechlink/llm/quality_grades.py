@@ -47,7 +47,7 @@ def fit_grades(rows: Rows, grades: np.ndarray, top: int) -> Grades:
         below = np.cumsum(by_cut[::-1])[::-1]
         return d_high - d_low, np.concatenate([below[:1], below[1:] * np.exp(free[1:])])
 
-    weights, free = descend(rows, (grades == top).astype(float), slope, np.concatenate([[-1.0], np.zeros(top - 1)]))
+    weights, free = descend(rows, (grades == top).astype(float), slope, np.concatenate([[-1.0], np.zeros(top - 1)]), steps=100, decay=1e-3)
     return Grades(weights.astype(np.float32), _thresholds(free))
 
 
