@@ -65,7 +65,9 @@ class Mix:
         place = rows.withColumn("_source", _name(source)).join(F.broadcast(self.sources.withColumnRenamed("source", "_source")), "_source")
         place = place.withColumn("_block", _block(key, F.col("blocks"), self.seed)).withColumn("_at", _at(key, self.seed))
         found = place.join(self.draws.select(F.col("source").alias("_source"), F.col("block").alias("_block"), "draws"), ["_source", "_block"], "left")
-        taken = F.filter(F.coalesce("draws", F.array().cast(self.draws.schema["draws"].dataType)), lambda d: d["until"].isNull() | ((F.col("_at") <= d["until"]) & ~F.array_contains(d["skipped"], F.col("_at"))))
+        at = F.col("_at")
+        chosen = lambda d: d["until"].isNull() | ((at <= d["until"]) & ~F.array_contains(d["skipped"], at)) | d["extra"].eqNullSafe(at)
+        taken = F.filter(F.coalesce("draws", F.array().cast(self.draws.schema["draws"].dataType)), chosen)
         return found.withColumn("_draws", taken).drop("_source", "_block", "_at", "blocks", "draws")
 
 
@@ -104,14 +106,19 @@ def plan_mix(docs: DataFrame, weights, key: str = "doc_id", source: str = "sourc
              .withColumn("nth", F.row_number().over(order)).filter("left > 0"))
     turns = written(turns.withColumn("nth", F.row_number().over(Window.partitionBy("source").orderBy("round", "nth")) - 1), "turns")
 
-    # In the block where a target is met, single documents are taken, without those that alone are more than what is left.
+    # In the block where a target is met, single documents are taken: one after the other without those that are more than
+    # what is left, then the one whose size is nearest to the gap.
     last = turns.filter("left < words").select("source", "block", "round", "left")
+    inside = Window.partitionBy("source", "block", "round")
     fits = F.col("size") <= F.col("left")
-    order = Window.partitionBy("source", "block", "round").orderBy("at", "id").rowsBetween(Window.unboundedPreceding, 0)
-    inside = rows.join(last, ["source", "block"]).withColumn("at", _at(F.col("id"), seed)).withColumn("sofar", F.sum(F.when(fits, F.col("size"))).over(order))
-    nearer = fits & (F.col("sofar") - F.col("size") / 2 <= F.col("left"))
-    ends = inside.groupBy("source", "block", "round").agg(F.coalesce(F.max(F.when(nearer, F.col("at"))), F.lit(-(1 << 63))).alias("until"),
-                                                          F.collect_list(F.when(~fits, F.col("at"))).alias("skipped"))
+    rows = (rows.join(last, ["source", "block"]).withColumn("at", _at(F.col("id"), seed))
+            .withColumn("sofar", F.sum(F.when(fits, F.col("size"))).over(inside.orderBy("at", "id").rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("first", fits & (F.col("sofar") <= F.col("left"))))
+    rows = rows.withColumn("gap", F.col("left") - F.coalesce(F.max(F.when(F.col("first"), F.col("sofar"))).over(inside), F.lit(0)))
+    miss = F.abs(F.col("size") - F.col("gap"))
+    ends = rows.groupBy("source", "block", "round").agg(
+        F.coalesce(F.max(F.when(F.col("first"), F.col("at"))), F.lit(-(1 << 63))).alias("until"), F.collect_list(F.when(~fits, F.col("at"))).alias("skipped"),
+        F.min(F.when(~F.col("first") & (miss < F.col("gap")), F.struct(miss.alias("miss"), "at")))["at"].alias("extra"))
 
     quotas = {r.source: r.n for r in turns.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
     split = split_quotas(np.array(list(quotas.values()), np.int64), shards, np.random.default_rng(seed)) if quotas else np.zeros((shards, 0), np.int64)
@@ -119,7 +126,7 @@ def plan_mix(docs: DataFrame, weights, key: str = "doc_id", source: str = "sourc
     runs = spark.createDataFrame([(name, j, int(ends_at[j, k] - split[j, k]), int(ends_at[j, k])) for k, name in enumerate(quotas) for j in range(shards)],
                                  "source string, shard int, start long, end long")  # a row per source and shard
     draws = (turns.join(F.broadcast(runs), "source").filter("nth >= start and nth < end").join(ends, ["source", "block", "round"], "left")
-             .groupBy("source", "block").agg(F.sort_array(F.collect_list(F.struct("round", "shard", "until", "skipped"))).alias("draws")))  # at most MAX_REPEATS
+             .groupBy("source", "block").agg(F.sort_array(F.collect_list(F.struct("round", "shard", "until", "skipped", "extra"))).alias("draws")))  # at most MAX_REPEATS
     return Mix(sizes, sources, written(draws, "draws"), seed)
 
 

@@ -55,7 +55,7 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents to 40 shuffled shards, and tell where each went and what was written of it."""
-    shards = spark.read.parquet(sharding.write_shards(table(spark, folder, "documents"), 40))
+    shards = sharding.write_shards(table(spark, folder, "documents"), 40)
     text = F.coalesce("text", F.lit(""))
     return shards.select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))

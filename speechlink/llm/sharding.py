@@ -13,14 +13,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from speechlink.session import run_path
 
 BUCKET_BYTES = 32_000_000
 
 
-def write_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text", seed: int = 0, path: str | None = None) -> str:
-    """Write ``docs`` to a new table at ``path``, partitioned by ``shard``, and return the path.
+def write_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text", seed: int = 0, path: str | None = None) -> DataFrame:
+    """Write ``docs`` to a new table at ``path``, partitioned by ``shard``, and return that table.
 
     Adds ``shard`` and ``slot``, the row's place in its shard counted from 0
     without gaps; columns of these names are replaced. Row counts of shards
@@ -47,6 +48,6 @@ def write_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
         slot = place + (-shard * count) // shards  # a shard starts at the first place that belongs to it
         return bucket.drop_columns("_bucket").take(order).append_column("shard", pa.array(shard, pa.int32())).append_column("slot", pa.array(slot, pa.int64()))
 
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.drop("_bucket").schema) + ", shard int, slot long"
+    kinds = StructType([*rows.drop("_bucket").schema, StructField("shard", IntegerType()), StructField("slot", LongType())])
     rows.groupBy("_bucket").applyInArrow(shuffled, kinds).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
-    return path
+    return docs.sparkSession.read.schema(kinds).parquet(path)

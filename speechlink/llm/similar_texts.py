@@ -39,6 +39,7 @@ SHARD_BYTES = 16_000_000  # text behind one part of the shingle index
 FREQUENT = 50  # a shingle found in more documents counts as frequent
 MAX_FREQUENT = 1_000_000
 BITMAP = 1 << 23
+SIGNATURE = 1024  # bits
 BLOCK = 256  # sets of a family that are compared at once
 FLUSH = 2_000_000  # shingles gathered before they are handed to the shuffle
 
@@ -127,18 +128,28 @@ def frequent_shingles(texts: DataFrame, shards: int) -> np.ndarray:
     return np.sort(np.array([r.key for r in keys.collect()], np.int64))
 
 
+def signature(tokens: np.ndarray) -> np.ndarray:
+    """For each of ``SIGNATURE`` hash classes, whether the set has an odd number of shingles in it.
+
+    Two signatures differ in no more bits than their sets differ in shingles.
+    """
+    odd = np.bincount((tokens >> np.uint64(20)).astype(np.int64) % SIGNATURE, minlength=SIGNATURE) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _describe(frequent, shards: int):
     def run(batches):
         for batch in batches:
-            sizes, digests, rares, hot = [], [], [], []
+            sizes, digests, rares, hot, marks = [], [], [], [], []
             for tokens in shingle_sets(batch.column("_text")):
                 _, common, n = split_prefix(tokens, frequent.value, shards)
                 sizes.append(len(tokens))
                 digests.append(set_digest(tokens) if len(tokens) else None)
                 rares.append(len(tokens) - n)
                 hot.append(common.view(np.int64))
+                marks.append(signature(tokens))
             yield pa.record_batch([batch.column("_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), pa.array(rares, pa.int64()),
-                                   pa.array(hot, pa.list_(pa.int64()))], ["_id", "size", "set", "rare", "hot"])
+                                   pa.array(hot, pa.list_(pa.int64())), pa.array(marks, pa.list_(pa.int64()))], ["_id", "size", "set", "rare", "hot", "signature"])
 
     return run
 
@@ -220,11 +231,20 @@ def sets_of(texts: DataFrame, needed: DataFrame) -> DataFrame:
     return written(near.dropDuplicates(["set"]).join(needed, "set", "left_semi"), "sets")
 
 
-def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def near_pairs(pairs: DataFrame, described: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose signatures allow a Jaccard similarity of 0.8, with their sizes; similar sets differ in at most a ninth of their sizes' sum."""
+    named = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    marks = written(described.select("set", "size", "signature").join(named, "set", "left_semi").dropDuplicates(["set"]), "signatures")
+    a, b = (marks.select(F.col("set").alias(k), F.col("size").alias(f"{k}_size"), F.col("signature").alias(f"{k}_bits")) for k in "ab")
+    differ = F.aggregate(F.zip_with("a_bits", "b_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    return written(pairs.join(a, "a").join(b, "b").filter(9 * differ <= F.col("a_size") + F.col("b_size")).select("a", "b", "a_size", "b_size"), "near_pairs")
+
+
+def similar(near: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets have a Jaccard similarity of 0.8 or more."""
     a, b = (sets.select(F.col("set").alias(k), F.col("tokens").alias(f"{k}_tokens")) for k in "ab")
-    both = pairs.join(a, "a").join(b, "b").withColumn("shared", F.size(F.array_intersect("a_tokens", "b_tokens")))
-    return both.filter(9 * F.col("shared") >= 4 * (F.size("a_tokens") + F.size("b_tokens"))).select("a", "b")
+    shared = F.size(F.array_intersect("a_tokens", "b_tokens"))
+    return near.join(a, "a").join(b, "b").filter(9 * shared >= 4 * (F.col("a_size") + F.col("b_size"))).select("a", "b")
 
 
 def block_links(probes: list[tuple[int, np.ndarray]], members: list[tuple[int, np.ndarray]]) -> list[tuple[int, int]]:
@@ -287,16 +307,16 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     shards = total // SHARD_BYTES + 1
     frequent = context.broadcast(frequent_shingles(texts, shards))
 
-    described = written(rows.mapInArrow(_describe(frequent, shards), f"_id {rows.schema['_id'].dataType.simpleString()}, size long, set long, rare long, hot array<long>"), "shingle_counts")
+    described = written(rows.mapInArrow(_describe(frequent, shards), f"_id {rows.schema['_id'].dataType.simpleString()}, size long, set long, rare long, hot array<long>, signature array<long>"), "shingle_counts")
     hot = described.filter(F.size("hot") > 0).select("set", "rare", F.explode("hot").alias("token"))
     leaders = hot.groupBy("token").agg(F.min(F.struct("rare", "set"))["set"].alias("leader"))
     family = written(hot.join(leaders, "token").select("leader", "set").distinct(), "families")
     lists = texts.mapInArrow(_index_parts(frequent, shards), "part int, held binary").groupBy("part").applyInArrow(_pairs, "a long, b long")
     pairs = written(lists.unionByName(family.filter("leader != set").select(F.col("leader").alias("a"), F.col("set").alias("b"))).distinct(), "pairs")
 
-    needed = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
-    sets = sets_of(texts, needed)
-    links = written(similar(pairs, sets), "links")
+    near = near_pairs(pairs, described)
+    sets = sets_of(texts, near.select(F.explode(F.array("a", "b")).alias("set")).unionByName(family.select("set")).distinct())
+    links = written(similar(near, sets), "links")
     linked = links.select(F.col("a").alias("leader"), F.col("b").alias("set")).union(family.filter("leader = set"))
     links = links.unionByName(family_rest(family, linked, sets))
 
