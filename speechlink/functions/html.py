@@ -63,7 +63,7 @@ def nonblank(c: Column) -> Column:
 
 
 H1 = r"(?is)<h1\b[^>]*>(.*?)</h1>"
-TIME_DT = r"""(?is)<time\b[^>]*?datetime\s*=\s*["']([^"']*)["']"""
+TIME_TAG = r"(?is)<time\b[^>]*>"
 DATE_P = r"""(?is)<p\b[^>]*class\s*=\s*["']date["'][^>]*>(.*?)(?:</p>|<)"""
 PLACE_DIV = r"""(?is)<div\b[^>]*class\s*=\s*["']place["'][^>]*>(.*?)</div>"""
 IMG_TAG = r"(?is)<img\b[^>]*>"
@@ -72,7 +72,7 @@ META_DESC = r"""(?is)<meta\b[^>]*name\s*=\s*["']description["'][^>]*content\s*=\
 GALLERY_LINK = r"""(?is)<a\b[^>]*class\s*=\s*["']gallery["'][^>]*>(.*?)</a>"""
 GALLERY_HREF = r"""(?is)<a\b[^>]*class\s*=\s*["']gallery["'][^>]*href\s*=\s*["']([^"']*)["']"""
 TAGS_DIV = r"""(?is)<div\b[^>]*class\s*=\s*["']tags["'][^>]*>(.*?)</div>"""
-BOLD_SNIPPET = r"(?is)<(?:b|strong)\b[^>]*>([^<]*)"
+BOLD_SNIPPET = r"(?is)<(?:b|strong)\b[^>]*>((?:(?!</).)*(?=</)|[^<]*)"  # to the next closing tag, else to the next tag
 A_HREF = r"""(?is)<a\b[^>]*?\bhref\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"""
 ITEM_LINK = r"""(?is)<div\b[^>]*class\s*=\s*["']item["'][^>]*>\s*<a\b[^>]*?\bhref\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"""
 FIGURE_OR_IMG = r"(?is)<figure\b.*?</figure>|<img\b[^>]*>"

@@ -37,7 +37,7 @@ def clean_lines(c: Column) -> Column:
     Entities decoded; CRLF and CR become LF; runs of space, tab and NBSP
     become one space; three or more LF become two; ends trimmed. NULL stays NULL.
     """
-    x = decode_entities(c)
+    x = decode_entities(F.regexp_replace(c, r"&(amp;)+", "&"))  # an ampersand encoded several times is one
     x = F.regexp_replace(x, r"\r\n?", "\n")
     x = F.regexp_replace(x, "[ \t" + NBSP + "]+", " ")
     x = F.regexp_replace(x, r"\n{3,}", "\n\n")
@@ -45,7 +45,7 @@ def clean_lines(c: Column) -> Column:
 
 
 def strip_dots_spaces(c: Column) -> Column:
-    return F.regexp_replace(c, r"^[. ]+|[. ]+$", "")
+    return F.regexp_replace(c, r"^[. ]+|[. ]+\z", "")
 
 
 def doc_text(title: Column, body: Column) -> Column:

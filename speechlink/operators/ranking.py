@@ -11,6 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from speechlink.session import run_path
 
 
 def _order(cols) -> list[Column]:
@@ -35,7 +38,8 @@ def dense_position(df: DataFrame, group: list[str], order: list[str], out: str,
     """0-based position of each row within its group, in ``order``, gap-free.
 
     The table is range-partitioned on (group, order): Spark samples the keys,
-    so a group holding a third of all rows is cut into many slices. Each
+    so a group holding a third of all rows is cut into many slices. The sliced
+    rows are written once: a second sampling would cut them elsewhere. Each
     slice counts its rows per group; a small per-(slice, group) table of
     counts gives every slice its offset; rows are then numbered within
     (slice, group) and shifted by that offset. No task holds a whole group.
@@ -43,7 +47,9 @@ def dense_position(df: DataFrame, group: list[str], order: list[str], out: str,
     """
     spark = df.sparkSession
     n = n_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = df.repartitionByRange(n, *[F.col(c) for c in group + order]).withColumn("_slice", F.spark_partition_id())
+    path = run_path(spark, "slices")
+    df.repartitionByRange(n, *[F.col(c) for c in group + order]).withColumn("_slice", F.spark_partition_id()).write.parquet(path)
+    sliced = spark.read.schema(StructType([*df.schema, StructField("_slice", IntegerType())])).parquet(path)
     counts = sliced.groupBy("_slice", *group).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",
@@ -53,8 +59,9 @@ def dense_position(df: DataFrame, group: list[str], order: list[str], out: str,
         ),
     ).drop("_n")
     w = Window.partitionBy("_slice", *group).orderBy(*[F.col(c) for c in order])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ["_slice", *group]]
     return (
-        sliced.join(offsets, ["_slice", *group])
+        sliced.join(offsets.withColumnsRenamed({c: f"_{c}" for c in ["_slice", *group]}), same, "left")
         .withColumn(out, (F.row_number().over(w) - 1 + F.col("_offset")).cast("int"))
-        .drop("_slice", "_offset")
+        .drop("_slice", "_offset", *[f"_{c}" for c in ["_slice", *group]])
     )

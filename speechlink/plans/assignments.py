@@ -6,13 +6,15 @@ per (corpus, normalized id), highest probability first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from speechlink.functions.geo import to_double
 from speechlink.functions.ids import norm_id
 from speechlink.operators.gates import GateError
 from speechlink.operators.ranking import first_per_group, nan_to_null, top_k
 from speechlink.plans import sqltext as Q
+from speechlink.session import run_path
 from speechlink.sources.tables import assignment_rows, speech_rows, table
 
 # Topics per corpus in the topic model (ids 0..K-1; -1 is the outlier topic).
@@ -80,14 +82,19 @@ SELECT corpus, id, CASE WHEN top_topic >= 0 THEN top_topic END AS topic,
 """
 
 
-def url_or_template(spark: SparkSession, folder: str) -> DataFrame:
-    df = assignment_rows(spark, folder).select(norm_id(F.col("id")).alias("id"), "corpus", "url")
+def speech_url() -> Column:
+    """The trimmed ``url`` of a row, or if that is blank the pattern of its ``corpus`` with its ``id``."""
     template = F.lit(None).cast("string")
     for corpus, t in URL_TEMPLATES.items():
         before, after = t.split("{id}")
         template = F.when(F.col("corpus") == corpus, F.concat(F.lit(before), F.col("id"), F.lit(after))).otherwise(template)
     own = F.trim(F.col("url"))
-    return df.select("id", "corpus", F.when(own != "", own).when(F.col("id").isNotNull(), template).alias("url_out"))
+    return F.when(own != "", own).when(F.col("id").isNotNull(), template)
+
+
+def url_or_template(spark: SparkSession, folder: str) -> DataFrame:
+    df = assignment_rows(spark, folder).select(norm_id(F.col("id")).alias("id"), "corpus", "url")
+    return df.select("id", "corpus", speech_url().alias("url_out"))
 
 
 def _template_sql() -> str:
@@ -266,3 +273,42 @@ def one_to_one_join(spark: SparkSession, folder: str) -> DataFrame:
     assert_unique(left.filter(F.col("id").isNotNull()), ["corpus", "id"], "topic_assignments")
     assert_unique(right.filter(F.col("id").isNotNull()), ["corpus", "id"], "speech_records")
     return left.join(right, ["corpus", "id"], "left").select("corpus", "id", "top_topic", "title", "full_text")
+
+
+# ---------------------------------------------------------------- stored probabilities and trends
+
+
+def stored_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable rows of the stored probability export: (corpus, id, topic_id, prob) with a normalized id and a finite number."""
+    rows = table(spark, folder, "stored_probabilities").select("corpus", norm_id(F.col("id")).alias("id"), "topic_id", to_double(F.col("prob")).alias("prob"))
+    return rows.filter(F.col("id").isNotNull() & F.col("topic_id").isNotNull() & (F.abs("prob") < float("inf")))
+
+
+def speech_top_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Every speech's model topic next to the highest stored probability of its row, which may belong to another topic."""
+    per_topic = stored_rows(spark, folder).groupBy("corpus", "id", "topic_id").agg(F.max("prob").alias("prob"))
+    row = per_topic.groupBy("corpus", "id").agg(
+        F.max(F.struct("prob", (-F.col("topic_id")).alias("rank"))).alias("top"),
+        F.map_from_entries(F.collect_list(F.struct("topic_id", "prob"))).alias("by_topic"))  # one entry per topic of the corpus
+    best = best_row_per_speech(spark, folder).drop("top_prob").join(row, ["corpus", "id"], "left")
+    return best.select("corpus", "id", "top_topic", F.col("top.prob").alias("top_prob"), (-F.col("top.rank")).cast("int").alias("top_prob_topic"),
+                       F.try_element_at("by_topic", F.col("top_topic")).alias("assigned_prob"), "topic_keywords", speech_url().alias("url"))
+
+
+def topic_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Speeches and share of speeches per corpus, topic and year, with the change since the previous year."""
+    year = F.trim("year")
+    years = (speech_rows(spark, folder).select("corpus", norm_id(F.col("id")).alias("id"), F.when(year.rlike(r"^[0-9]{4}\z"), year).try_cast("int").alias("year"))
+             .filter("id is not null and year is not null").groupBy("corpus", "id").agg(F.min("year").alias("year")))
+    speeches = best_row_per_speech(spark, folder).filter("top_topic >= 0").join(years, ["corpus", "id"])
+    counts = speeches.groupBy("corpus", F.col("top_topic").alias("topic_id"), "year").agg(F.count(F.lit(1)).alias("n"))
+    path = run_path(spark, "topic_years")
+    counts.write.parquet(path)
+    counts = spark.read.parquet(path)
+    totals = counts.groupBy("corpus", "year").agg(F.sum("n").alias("total"))
+    grid = counts.select("corpus", "topic_id").distinct().join(totals, "corpus").join(counts, ["corpus", "topic_id", "year"], "left")
+    grid = grid.withColumn("n_speeches", F.coalesce("n", F.lit(0))).withColumn("share", F.col("n_speeches") / F.col("total"))
+    labels = table(spark, folder, "topic_dim").select("corpus", "topic_id", "topic_label").dropDuplicates(["corpus", "topic_id"])
+    change = F.col("share") - F.lag("share").over(Window.partitionBy("corpus", "topic_id").orderBy("year"))
+    return grid.withColumn("change", change).join(F.broadcast(labels), ["corpus", "topic_id"], "left").select(
+        "corpus", "topic_id", "topic_label", "year", "n_speeches", "share", "change")

@@ -221,6 +221,20 @@ def title_place_expr(title: Column) -> Column:
     return F.when(F.trim(title) != "", F.try_element_at(ok, F.lit(-1)))
 
 
+def spaced_title_place(title: Column) -> Column:
+    """``title_place_expr`` for titles in which NBSP, too, is white space."""
+    segments = F.transform(F.split(title, ","), lambda s: F.regexp_replace(s, r"(?U)^\s+|\s+\z", ""))
+    places = F.filter(segments, lambda s, i: (i > 0) & ~s.rlike(r"\d") & (s != "") & (F.size(F.split(s, r"(?U)\s+")) <= 6))
+    return F.try_element_at(places, F.lit(-1))
+
+
+def title_english_place(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of a Russian-language speech, from its title or else from the title's English translation."""
+    own, english = spaced_title_place(F.col("title")), spaced_title_place(F.col("title_english"))
+    source = F.when(own.isNotNull(), "title").when(english.isNotNull(), "title_english").otherwise("none")
+    return table(spark, folder, "translated_titles").select("speech_id", "corpus", F.coalesce(own, english).alias("place"), source.alias("source"))
+
+
 PLACE_FROM_TITLE_SQL = f"""
 SELECT trim(id) AS id,
   CASE WHEN trim(title, ' ') <> '' THEN list_filter(list_transform(string_split(title, ','), lambda x: trim(x, ' ')),
@@ -246,27 +260,32 @@ def gazetteer_names(spark: SparkSession, folder: str) -> DataFrame:
     return g.select(F.lower(F.regexp_replace(F.trim("place_name"), r"\s+", " ")).alias("key")).filter("key <> ''").distinct()
 
 
+PIECE = r"[\p{L}\p{N}_]+|[^\p{L}\p{N}_]+"  # a word, or what stands between two words
+
+
 def _mentions(rows: DataFrame, names: DataFrame, text_col: str, step: str, max_words: int) -> DataFrame:
     """Gazetteer mentions in ``text_col``: the chosen mention per row (most mentions, then first seen).
 
-    Word tokens and their n-grams of up to ``max_words`` tokens are built
+    Runs of up to ``max_words`` words, with what stands between the words, are built
     inside each row with array functions (no shuffle), exploded and
     equi-joined with the gazetteer keys; only the hits are aggregated.
     """
-    toks = F.regexp_extract_all(F.col(text_col), F.lit(r"([\p{L}\p{N}_]+)"), 1)
+    spaced = F.regexp_replace(F.col(text_col), r"\s+", " ")
+    pieces = F.regexp_extract_all(spaced, F.lit(PIECE), 0)
 
     def grams(t: Column) -> Column:
         empty = F.array().cast("array<struct<pos:int,raw:string>>")
 
         def of_length(n: int) -> Column:
-            # n-grams starting at 0 .. size - n; none when the text is shorter than n words
-            gram = F.transform(F.sequence(F.lit(0), F.size(t) - n),
-                               lambda i: F.struct(i.alias("pos"), F.array_join(F.slice(t, i + 1, n), " ").alias("raw")))
-            return F.when(F.size(t) >= n, gram).otherwise(empty)
+            # words and what stands between them alternate, so n words span 2n - 1 pieces from a word on
+            span = 2 * n - 1
+            gram = F.transform(F.sequence(F.lit(0), F.size(t) - span),
+                               lambda i: F.struct(i.alias("pos"), F.array_join(F.slice(t, i + 1, span), "").alias("raw")))
+            return F.when(F.size(t) >= span, F.filter(gram, lambda g: g["raw"].rlike(r"^[\p{L}\p{N}_]"))).otherwise(empty)
 
         return F.flatten(F.array(*[of_length(n) for n in range(1, max_words + 1)]))
 
-    g = rows.select(ORDINAL, F.explode(V.let(F.coalesce(toks, F.array().cast("array<string>")), grams)).alias("g"))
+    g = rows.select(ORDINAL, F.explode(V.let(F.coalesce(pieces, F.array().cast("array<string>")), grams)).alias("g"))
     hits = g.select(ORDINAL, F.col("g.pos").alias("pos"), F.col("g.raw").alias("raw")).withColumn("key", F.lower("raw")).join(names, "key")
     agg = hits.groupBy(ORDINAL, "key").agg(F.count(F.lit(1)).alias("n"), F.min("pos").alias("first_pos"),
                                            F.min_by("raw", "pos").alias("spelling"))
@@ -281,7 +300,7 @@ def place_precedence(spark: SparkSession, folder: str, text_chars: int = 2500) -
         ORDINAL, F.trim(F.col("id")).alias("id"), "title", F.substring(F.col("full_text"), 1, text_chars).alias("head")
     )
     names = gazetteer_names(spark, folder)
-    max_words = max(1, int(names.select(F.max(F.size(F.split("key", " ")))).first()[0] or 1))
+    max_words = max(1, int(names.select(F.max(F.regexp_count("key", F.lit(T.WORD_RUN)))).first()[0] or 1))
     in_title = _mentions(rows, names, "title", "title_mention", max_words)
     in_text = _mentions(rows, names, "head", "text_mention", max_words)
     out = rows.withColumn("title_place", title_place_expr(F.col("title"))).join(in_title, ORDINAL, "left").join(in_text, ORDINAL, "left")

@@ -22,8 +22,8 @@ from speechlink.operators.gates import GateError, require_columns
 from speechlink.operators.ranking import dense_position, top_k
 from speechlink.operators.vectors import mean_vectors
 from speechlink.plans import sqltext as Q
-from speechlink.plans.assignments import best_row_per_speech
-from speechlink.session import run_path
+from speechlink.plans.assignments import best_row_per_speech, speech_url
+from speechlink.session import run_path, source_path
 from speechlink.sources.manifest import update_manifest
 from speechlink.sources.tables import speech_rows, table
 
@@ -88,8 +88,8 @@ def manifest_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def image_manifest_update(spark: SparkSession, folder: str) -> DataFrame:
-    """Bring a manifest up to date with the image files (new manifest location per run)."""
-    return update_manifest(spark, manifest_files(spark, folder), run_path(spark, "image_manifest"))
+    """Bring the manifest of the folder up to date with its image files."""
+    return update_manifest(spark, manifest_files(spark, folder), source_path(spark, "image_manifest", folder))
 
 
 # ---------------------------------------------------------------- topic vectors
@@ -227,6 +227,14 @@ def topic_top_images(spark: SparkSession, folder: str) -> DataFrame:
     return top.select("corpus", "topic_id", F.col("rank").cast("int"), "speech_id", "image_path", "score")
 
 
+def image_topic_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every scored image with its topic, score and speech link, and its rank among the topic's ten best, NULL beyond them."""
+    urls = best_row_per_speech(spark, folder).select("corpus", F.col("id").alias("sid"), speech_url().alias("url"))
+    ranks = topic_top_images(spark, folder).select("image_path", F.col("rank").alias("rank_in_topic"))
+    scored = assigned_scores(spark, folder).join(urls, ["corpus", "sid"]).join(ranks, "image_path", "left")
+    return scored.select("corpus", "speech_id", "image_path", "topic_id", "score", "rank_in_topic", "url")
+
+
 # ---------------------------------------------------------------- references
 
 

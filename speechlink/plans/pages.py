@@ -17,7 +17,7 @@ from speechlink.functions.ids import id_from_url, norm_id
 from speechlink.functions.text import clean_lines, word_count
 from speechlink.operators.ranking import dense_position, first_per_group
 from speechlink.plans import sqltext as Q
-from speechlink.session import path_exists, run_path
+from speechlink.session import path_exists, source_path
 from speechlink.sources.tables import speech_rows, table
 
 
@@ -73,11 +73,15 @@ def host_of(url: Column) -> Column:
     return F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/]*)", 1)
 
 
-def corpus_hosts(links: DataFrame) -> DataFrame:
-    """The host of each corpus: the most frequent host among its absolute links (one row per corpus)."""
-    decoded = F.replace(F.col("raw_href"), F.lit("&amp;"), F.lit("&"))
-    h = F.when(decoded.rlike(r"^https?://"), host_of(decoded)).when(decoded.startswith("//"), F.regexp_extract(decoded, r"^//([^/]*)", 1))
-    counts = links.select("corpus", h.alias("host")).filter(F.col("host").isNotNull() & (F.col("host") != "")).groupBy(
+def link_host(raw: Column) -> Column:
+    """The host a link names itself, NULL for a link within the site."""
+    decoded = F.replace(raw, F.lit("&amp;"), F.lit("&"))
+    return F.when(decoded.rlike(r"^https?://"), host_of(decoded)).when(decoded.startswith("//"), F.regexp_extract(decoded, r"^//([^/]*)", 1))
+
+
+def corpus_hosts(hosts: DataFrame) -> DataFrame:
+    """The host of each corpus: the most frequent ``host`` among its links (one row per corpus)."""
+    counts = hosts.select("corpus", "host").filter(F.col("host").isNotNull() & (F.col("host") != "")).groupBy(
         "corpus", "host").agg(F.count(F.lit(1)).alias("_n"))
     return first_per_group(counts, ["corpus"], [F.col("_n").desc(), F.col("host")]).select("corpus", F.col("host").alias("corpus_host"))
 
@@ -101,7 +105,7 @@ def page_links(pages: DataFrame, pattern: str) -> DataFrame:
 def resolve_links(spark: SparkSession, folder: str) -> DataFrame:
     """Every <a href> on listing pages resolved to an absolute URL."""
     links = page_links(table(spark, folder, "listing_pages"), H.A_HREF)
-    hosts = corpus_hosts(links)
+    hosts = corpus_hosts(links.withColumn("host", link_host(F.col("raw_href"))))
     # one host row per corpus: broadcast, so links are never shuffled on a 4-value key
     out = links.join(F.broadcast(hosts), "corpus", "left").withColumn("abs_url", resolve(F.col("raw_href"), F.col("corpus_host"), "http"))
     return out.select("listing_id", "position", "raw_href", "abs_url", host_of(F.col("abs_url")).alias("host"))
@@ -112,36 +116,40 @@ def resolve_links(spark: SparkSession, folder: str) -> DataFrame:
 EMPTY_RUN_TO_STOP = 2
 
 
-def listing_items(listing: DataFrame) -> DataFrame:
+def parse_listing(listing: DataFrame) -> DataFrame:
+    """Every listing fetch with its item links and the hosts its links name, in place of its HTML."""
+    html = F.when(H.is_valid_page(F.col("html")), F.col("html"))
+    hrefs = lambda pattern: F.transform(H.all_matches(html, pattern, 1), H.unquote)
+    return listing.select("listing_id", "corpus", "run_id", "page_num", "fetched_at", html.isNotNull().alias("valid"),
+                          hrefs(H.ITEM_LINK).alias("items"), F.filter(F.transform(hrefs(H.A_HREF), link_host), lambda h: h.isNotNull()).alias("hosts"))
+
+
+def listing_items(parsed: DataFrame) -> DataFrame:
     """Item links of the chosen fetch of each (run, page number) with resolved URL and id.
 
     Valid fetches only; repeated fetches of a page number count once
     (earliest fetched_at, then smallest listing_id).
     """
-    valid = listing.filter(H.is_valid_page(F.col("html")))
-    chosen = first_per_group(valid, ["run_id", "page_num"], [F.col("fetched_at"), F.col("listing_id")])
-    items = page_links(chosen.select("listing_id", "corpus", "html"), H.ITEM_LINK)
-    all_links = page_links(valid.select("listing_id", "corpus", "html"), H.A_HREF)
-    hosts = corpus_hosts(all_links)
-    meta = chosen.select("listing_id", "run_id", "page_num")
-    items = items.join(meta, "listing_id").join(F.broadcast(hosts), "corpus", "left")
+    valid = parsed.filter("valid")
+    hosts = corpus_hosts(valid.select("corpus", F.explode("hosts").alias("host")))
+    chosen = first_per_group(valid.drop("hosts"), ["run_id", "page_num"], [F.col("fetched_at"), F.col("listing_id")])
+    items = chosen.select("corpus", "run_id", "page_num", "listing_id", F.posexplode("items").alias("position", "raw_href")).join(F.broadcast(hosts), "corpus", "left")
     items = items.withColumn("url", resolve(F.col("raw_href"), F.col("corpus_host"), "https")).withColumn("id", id_from_url(F.col("url")))
-    return items.select("corpus", "run_id", "page_num", "listing_id", "position", "url", "id")
+    return items.select("corpus", "run_id", "page_num", "listing_id", F.col("position").cast("int"), "url", "id")
 
 
 def cut_runs(listing: DataFrame, items: DataFrame) -> DataFrame:
     """Items of pages before the first two consecutive empty page numbers of each run.
 
     Page numbers 1..max of a run are enumerated, so a number with no valid
-    fetch counts as empty. The window runs over one row per page number.
+    fetch counts as empty. An empty page is joined with the one after it, so no
+    task holds a whole run.
     """
     runs = listing.groupBy("run_id").agg(F.max("page_num").alias("max_page"))
     numbers = runs.select("run_id", F.explode(F.sequence(F.lit(1), F.col("max_page"))).alias("page_num"))
-    with_ids = items.filter(F.col("id").isNotNull()).select("run_id", "page_num").distinct().withColumn("has_ids", F.lit(True))
-    pages = numbers.join(with_ids, ["run_id", "page_num"], "left").withColumn("empty", F.col("has_ids").isNull())
-    w = Window.partitionBy("run_id").orderBy("page_num")
-    pages = pages.withColumn("stop_here", F.col("empty") & F.lead("empty", 1).over(w))
-    cutoff = pages.filter("stop_here").groupBy("run_id").agg(F.min("page_num").alias("cutoff"))
+    empty = numbers.join(items.filter(F.col("id").isNotNull()).select("run_id", "page_num"), ["run_id", "page_num"], "left_anti")
+    twice = empty.join(empty.select("run_id", (F.col("page_num") - 1).alias("page_num")), ["run_id", "page_num"], "left_semi")
+    cutoff = twice.groupBy("run_id").agg(F.min("page_num").alias("cutoff"))
     # one cutoff row per crawl run: broadcast, so items never shuffle on the few run ids
     kept = items.join(F.broadcast(cutoff), "run_id", "left")
     return kept.filter(F.col("cutoff").isNull() | (F.col("page_num") < F.col("cutoff"))).drop("cutoff")
@@ -149,7 +157,11 @@ def cut_runs(listing: DataFrame, items: DataFrame) -> DataFrame:
 
 def index_of(listing: DataFrame) -> DataFrame:
     """One row per (corpus, id) from its first occurrence (page number, position, run)."""
-    items = cut_runs(listing, listing_items(listing)).filter(F.col("id").isNotNull())
+    return index_of_parsed(parse_listing(listing))
+
+
+def index_of_parsed(parsed: DataFrame) -> DataFrame:
+    items = cut_runs(parsed, listing_items(parsed)).filter(F.col("id").isNotNull())
     first = first_per_group(items, ["corpus", "id"], [F.col("page_num"), F.col("position"), F.col("run_id")])
     return first.select("corpus", "id", "url", "page_num", "position")
 
@@ -171,7 +183,7 @@ def append_index(spark: SparkSession, index: DataFrame, path: str) -> int:
 
 def listing_index_build(spark: SparkSession, folder: str) -> DataFrame:
     """Speech-id index of the archive listing pages, written as a table."""
-    path = run_path(spark, "listing_index")
+    path = source_path(spark, "listing_index", folder)
     append_index(spark, index_of(table(spark, folder, "listing_pages")), path)
     return spark.read.parquet(path)
 
@@ -191,13 +203,14 @@ def pending_speeches(spark: SparkSession, folder: str) -> DataFrame:
 def article_field_columns(with_title: bool = True) -> list[Column]:
     """Speech id, title, date, time, place and image count of a page, as columns over ``url`` and ``html``."""
     html = F.col("html")
-    dt = H.first_group(html, H.TIME_DT)
-    p_date = H.first_group(html, H.DATE_P)
+    dt = H.attr(H.first_group(html, H.TIME_TAG, 0), "datetime")
+    p_date = H.text_of(H.first_group(html, H.DATE_P))
+    p_date = F.when(p_date.rlike(r"^\p{L}+ \d{1,2}, \d{4}$"), p_date)
     date_from_dt = F.try_to_date(F.substring(dt, 1, 10), "yyyy-MM-dd")
     title = [H.page_title(html).alias("title")] if with_title else []
     return [
         id_from_url(F.col("url")).alias("speech_id"), *title,
-        F.when(dt.isNotNull(), date_from_dt).otherwise(parse_long_date(H.text_of(p_date)).date_value).alias("pub_date"),
+        F.when(dt.isNotNull(), date_from_dt).otherwise(parse_long_date(p_date).date_value).alias("pub_date"),
         F.nullif(F.regexp_extract(dt, r"T(\d{2}:\d{2})", 1), F.lit("")).alias("pub_time"),
         F.trim(H.first_group(html, H.PLACE_DIV)).alias("place"),
         H.n_images(html).alias("n_images"),
@@ -220,7 +233,8 @@ def article_fields_basic(spark: SparkSession, folder: str) -> DataFrame:
 
 def bold_names(html: Column) -> Column:
     snippets = H.all_matches(html, H.BOLD_SNIPPET, 1)
-    names = F.transform(F.filter(snippets, lambda s: s.contains(":")), lambda s: F.trim(F.substring_index(s, ":", 1)))
+    texts = F.transform(snippets, lambda s: F.regexp_replace(s, r"<[^>]*>", ""))
+    names = F.transform(F.filter(texts, lambda s: s.contains(":")), lambda s: F.trim(F.substring_index(s, ":", 1)))
     return F.array_distinct(F.filter(names, lambda s: s != ""))
 
 
@@ -269,7 +283,7 @@ def photo_count(html: Column) -> Column:
     text = H.first_group(html, H.GALLERY_LINK)
     phrase = F.regexp_extract(text, r"(?iu)(\d+)\s+(?:photos?|фото)", 1)
     digits = F.regexp_replace(text, r"\D", "")
-    return F.when(text.isNull(), F.lit(None).cast("int")).when(phrase != "", phrase.cast("int")).when(digits != "", digits.try_cast("int"))
+    return F.when(text.isNull(), F.lit(None).cast("int")).when(phrase != "", phrase.try_cast("int")).when(digits != "", digits.try_cast("int"))
 
 
 def declared_photo_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,13 +93,12 @@ def check_complete(cents: DataFrame, counts: dict[str, int] = TOPIC_COUNTS) -> N
     spark = cents.sparkSession
     expected = spark.createDataFrame([(c, t) for c, k in counts.items() for t in range(k)], "corpus string, topic_id int")
     present = cents.select("corpus", "topic_id")
-    corpora = present.select("corpus").distinct()
-    missing = expected.join(corpora, "corpus").join(present, ["corpus", "topic_id"], "left_anti").limit(5).collect()
+    missing = expected.join(present, ["corpus", "topic_id"], "left_anti").orderBy("corpus", "topic_id").collect()
     if missing:
         raise GateError(f"topics without any document: {[tuple(r) for r in missing]}")
 
 
-def topic_centroids(spark: SparkSession, folder: str) -> DataFrame:
+def topic_centroids(spark: SparkSession, folder: str, counts: dict[str, int] = TOPIC_COUNTS) -> DataFrame:
     """One unit centroid per topic, outliers counted in topic 0; fails on an empty topic."""
     docs = forced_with_vectors(spark, folder)
     m = mean_vectors(docs, ["corpus", "forced_topic"], "unit", "mean", "n_docs", (F.count_if("moved").alias("n_moved"),))
@@ -108,7 +107,7 @@ def topic_centroids(spark: SparkSession, folder: str) -> DataFrame:
     m.select("corpus", F.col("forced_topic").cast("int").alias("topic_id"), "n_docs", "n_moved",
              V.l2_normalize(F.col("mean")).alias("centroid")).write.mode("error").parquet(path)
     cents = spark.read.parquet(path)
-    check_complete(cents)
+    check_complete(cents, counts)
     moved = {r["corpus"]: r["n"] for r in cents.groupBy("corpus").agg(F.sum("n_moved").alias("n")).collect()}
     print(f"topic_centroids: outliers moved to topic 0 per corpus {moved}")
     return cents.select("corpus", "topic_id", "n_docs", "centroid")
@@ -210,7 +209,7 @@ def doc_topic_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     base = run_path(spark, "doc_topic")
     rows.drop("_sum_err").write.parquet(f"{base}/rows")
     err = obs.get["max_sum_err"]
-    if err > SUM_TOLERANCE:
+    if not err <= SUM_TOLERANCE:  # NaN fails too
         raise GateError(f"probability rows do not sum to 1 (max error {err})")
     written = spark.read.parquet(f"{base}/rows")
     written.filter("infeasible").select("corpus", "id", "forced_topic", "forced_prob", "k").write.parquet(f"{base}/infeasible")
@@ -243,7 +242,7 @@ def prob_matrix_qa(spark: SparkSession, folder: str) -> DataFrame:
     out.write.mode("error").parquet(path)
     out = spark.read.parquet(path)
     worst = out.agg(F.max("max_sum_err")).first()[0]
-    if worst is not None and worst > SUM_TOLERANCE:
+    if worst is not None and not worst <= SUM_TOLERANCE:  # NaN fails too
         raise GateError(f"probability rows do not sum to 1 (max error {worst})")
     return out
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,9 +37,9 @@ def output_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(OUTPUT_CONF, None)  # explicit job output folder
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = spark.conf.get("spark.checkpoint.dir", None)  # the same for every session, unlike the session's own folder below it
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
         if warehouse:
@@ -69,9 +69,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def source_path(spark: SparkSession, name: str, folder: str) -> str:
+    """The location of an incremental table over ``folder``; every run over the same folder finds it again."""
+    return table_path(spark, f"{name}/{hashlib.md5(folder.rstrip('/').encode()).hexdigest()[:12]}")
 
 
-def is_dir(path: str) -> bool:
-    return os.path.isdir(local_path(path))
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder of the Hadoop file system that holds it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from speechlink.functions.html import is_valid_page
 from speechlink.functions.ids import id_from_url
 from speechlink.operators.ranking import first_per_group
-from speechlink.session import path_exists, run_path
+from speechlink.session import path_exists, source_path
 from speechlink.streaming.sources import table_stream
 
 KEY = ["corpus", "speech_id"]
@@ -55,7 +55,7 @@ def run_speech_ingest(spark: SparkSession, source: DataFrame, base: str) -> str:
 def speech_ingest_incremental(spark: SparkSession, folder: str) -> DataFrame:
     src_path = f"{folder.rstrip('/')}/article_pages.parquet"
     schema = spark.read.parquet(src_path).schema
-    base = run_path(spark, "speech_ingest")
+    base = source_path(spark, "speech_ingest", folder)
     path = run_speech_ingest(spark, table_stream(spark, folder, "article_pages", schema), base)
     if not path_exists(spark, path):
         return spark.createDataFrame([], "corpus string, speech_id string, page_id bigint, fetched_at timestamp_ntz, url string")

@@ -89,7 +89,7 @@ def test_clean_flat_and_lines(spark):
     assert flat == ["a b c", "", "x &amp; y"]
     assert one_col(spark, flat, T.clean_flat) == flat
     lines = one_col(spark, ["  a &amp; b\r\n\r\n\r\n\r\nc\t  d  ", None, "&amp;lt;"], T.clean_lines)
-    assert lines == ["a & b\n\nc d", None, "&lt;"]
+    assert lines == ["a & b\n\nc d", None, "<"]
 
 
 def test_doc_text(spark):

@@ -76,11 +76,11 @@ def test_topic_centroids_complete_and_empty(spark):
             chunks.append({"id": i, "chunk_no": 0, "embedding": rng.normal(size=4).astype("float32").tolist()})
             assigned.append(assignment(i, t if (t, j) != (0, 1) else -1, 0.9))
     full = folder_with(chunk_vectors=chunks, topic_assignments=assigned)
-    rows = vectors.topic_centroids(spark, full).collect()
+    rows = vectors.topic_centroids(spark, full, {"s2_en": 12}).collect()
     assert sorted(r.topic_id for r in rows) == list(range(12))
     assert {r.topic_id: r.n_docs for r in rows}[0] == 2
     for r in rows:
         assert abs(np.linalg.norm(r.centroid) - 1.0) < 1e-9
     gap = folder_with(chunk_vectors=chunks, topic_assignments=[a for a in assigned if a["top_topic"] != 5])
     with pytest.raises(GateError):
-        vectors.topic_centroids(spark, gap)
+        vectors.topic_centroids(spark, gap, {"s2_en": 12})

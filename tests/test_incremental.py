@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from speechlink.plans.pages import append_index, index_of
 from speechlink.sources.manifest import update_manifest
 from speechlink.sources.tables import table
-from speechlink.streaming.listing_index import run_listing_index_stream
-from speechlink.streaming.speech_ingest import current, run_speech_ingest
+from speechlink.streaming.listing_index import listing_index_stream, run_listing_index_stream
+from speechlink.streaming.speech_ingest import current, run_speech_ingest, speech_ingest_incremental
 from speechlink.streaming.sources import table_stream
 
 
@@ -45,23 +45,23 @@ def _split_files(spark, sf001, name, folder, order_col, parts=3):
 
 def test_listing_stream_equals_batch_and_restarts(spark, sf001, scratch):
     src = f"{scratch}/landing"
-    schema = _split_files(spark, sf001, "listing_pages", src, "page_num")
+    schema = _split_files(spark, sf001, "listing_pages", src, F.xxhash64("listing_id"))  # pages arrive out of order
     stream = lambda: spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", True).parquet(src)
-    base = f"{scratch}/stream"
-    idx_path = run_listing_index_stream(spark, stream(), base)
-    got = spark.read.parquet(idx_path)
-    want = index_of(table(spark, sf001, "listing_pages"))
-    key = ["corpus", "id"]
-    assert got.count() == want.count()
-    assert got.select(*key).subtract(want.select(*key)).count() == 0
-    # restart over the same input: nothing new
-    n = got.count()
-    run_listing_index_stream(spark, stream(), base)
-    assert spark.read.parquet(idx_path).count() == n
-    # a replay of the same pages in a new file adds nothing either
+    want = sorted(map(tuple, index_of(table(spark, sf001, "listing_pages")).collect()))
+    rows = lambda: sorted(map(tuple, run_listing_index_stream(spark, stream(), f"{scratch}/stream").collect()))
+    assert want and rows() == want
+    assert rows() == want  # a restart over the same input
     table(spark, sf001, "listing_pages").coalesce(1).write.parquet(f"{src}/replay")
-    run_listing_index_stream(spark, stream(), base)
-    assert spark.read.parquet(idx_path).count() == n
+    assert rows() == want  # the same pages in a new file
+
+
+def test_streams_read_tables_stored_as_folders_and_find_their_state(spark, sf001, scratch):
+    for name in ("listing_pages", "article_pages"):
+        table(spark, sf001, name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (listing_index_stream, speech_ingest_incremental):
+        want = sorted(map(tuple, job(spark, sf001).collect()))
+        assert want and sorted(map(tuple, job(spark, scratch).collect())) == want
+        assert sorted(map(tuple, job(spark, scratch).collect())) == want
 
 
 def test_speech_ingest_keeps_earliest_valid_fetch(spark, scratch):

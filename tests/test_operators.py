@@ -5,6 +5,7 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from speechlink.operators.ranking import dense_position, top_k
@@ -25,6 +26,18 @@ def test_dense_position_with_hot_group(spark):
     assert got == want
 
 
+def test_dense_position_of_many_rows_in_several_partitions(spark):
+    # Large enough for the range partitioning to sample its input, with a hot group, NULL groups and a wide column.
+    n = 300_000
+    df = spark.range(n, numPartitions=7).select(
+        F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 1000 != 1, F.concat(F.lit("g"), F.col("id") % 500)).alias("g"),
+        F.xxhash64("id").alias("path"), F.sha2(F.col("id").cast("string"), 256).alias("payload"))
+    plain = F.row_number().over(Window.partitionBy("g").orderBy("path")) - 1
+    got = dense_position(df, ["g"], ["path"], "pos", n_slices=16)
+    assert got.count() == n
+    assert got.exceptAll(df.withColumn("pos", plain.cast("int"))).count() == 0
+
+
 def test_top_k_ties_follow_order(spark):
     df = spark.createDataFrame([("a", 1.0, "x"), ("a", 1.0, "w"), ("a", 0.5, "z"), ("b", 2.0, "y")], "g string, s double, id string")
     got = sorted((r.g, r.rank, r.id) for r in top_k(df, ["g"], [F.col("s").desc(), F.col("id")], 2).collect())
