@@ -26,6 +26,7 @@ from speechlink.llm.words import slices, word_hashes, word_starts
 
 CAPACITY = 4096
 END = 1  # id that closes every document
+SLICE_BYTES = 2_000_000  # text whose distinct words are looked up at once
 KNOWN_WORDS = 500_000  # words whose ids a task remembers
 
 
@@ -95,7 +96,7 @@ class WordTokens:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.model = Tokenizer.from_str(definition)
+        self.model, self.exact = Tokenizer.from_str(definition), False
         self.forget()
 
     def forget(self) -> None:
@@ -106,20 +107,23 @@ class WordTokens:
         sizes = np.array([len(x) for x in found], np.int64)
         at = np.stack([len(self.ids) + np.cumsum(sizes) - sizes, sizes], 1)
         self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], np.uint32)])
-        merged = np.concatenate([self.words, words])
-        order = np.argsort(merged)
-        self.words, self.at = merged[order], np.concatenate([self.at, at])[order]
+        place = np.searchsorted(self.words, words)
+        self.words, self.at = np.insert(self.words, place, words), np.insert(self.at, place, at, 0)
 
     def documents(self, texts: pa.Array):
         """The ids of every text in row order, closed by ``END``."""
-        for first, end, data, offsets in slices(texts):
+        for first, end, data, offsets in slices(texts, SLICE_BYTES):
             starts, ends, rows = word_starts(data, offsets)
-            words, place, which = np.unique(word_hashes(data, starts), return_index=True, return_inverse=True)
-            if len(self.words) > KNOWN_WORDS:
+            raw = data.tobytes()
+            hashes = word_hashes(data, starts, lower=b"<|" not in raw)  # the vocabulary ignores case, but not in its special tokens
+            words, place, which = np.unique(hashes, return_index=True, return_inverse=True)
+            if len(self.words) > KNOWN_WORDS or (b"<|" in raw) != self.exact:
                 self.forget()
-            new = ~np.isin(words, self.words)
+                self.exact = b"<|" in raw
+            at = np.searchsorted(self.words, words)
+            new = at == len(self.words)
+            new[~new] = self.words[at[~new]] != words[~new]
             if new.any():
-                raw = data.tobytes()
                 self.learn(words[new], [raw[starts[k]:ends[k]].decode("utf-8", "replace") for k in place[new]])
             begin, size = self.at[np.searchsorted(self.words, words)][which].T if len(words) else np.zeros((2, 0), np.int64)
             total = np.concatenate([[0], np.cumsum(size)])

@@ -41,7 +41,7 @@ MAX_FREQUENT = 1_000_000
 BITMAP = 1 << 23
 SIGNATURE = 1024  # bits
 BLOCK = 256  # sets of a family that are compared at once
-FLUSH = 2_000_000  # shingles gathered before they are handed to the shuffle
+FLUSH = 1_000_000  # shingles gathered before they are handed to the shuffle
 
 ENTRY = np.dtype([("token", "<u8"), ("set", "<i8"), ("size", "<i4"), ("place", "<i4")])
 
@@ -170,7 +170,7 @@ def _index_parts(frequent, shards: int):
                     entries["token"], entries["set"], entries["size"], entries["place"] = rare, set_digest(tokens), len(tokens), np.arange(len(rare))
                     held.append(entries)
                     n += len(entries)
-                if n >= FLUSH // 4:
+                if n >= FLUSH // 2:
                     yield flush()
                     held, n = [], 0
         if n:

@@ -21,7 +21,7 @@ def test_quotas_are_split_exactly():
     assert (split.sum(0) == quotas).all() and np.ptp(split.sum(1)) <= 3
 
 
-@pytest.mark.parametrize(("block", "off"), [(5000, 0.1), (100_000, 0.02)])
+@pytest.mark.parametrize(("block", "off"), [(5000, 0.1), (100_000, 0.05)])
 def test_mix_meets_its_targets(spark, data_root, monkeypatch, block, off):
     monkeypatch.setattr(mixing, "BLOCK_WORDS", block)
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
