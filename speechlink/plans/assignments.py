@@ -14,8 +14,7 @@ from speechlink.functions.ids import norm_id
 from speechlink.operators.gates import GateError
 from speechlink.operators.ranking import first_per_group, nan_to_null, top_k
 from speechlink.plans import sqltext as Q
-from speechlink.session import run_path
-from speechlink.sources.tables import assignment_rows, speech_rows, table
+from speechlink.sources.tables import assignment_rows, speech_rows, table, written
 
 # Topics per corpus in the topic model (ids 0..K-1; -1 is the outlier topic).
 TOPIC_COUNTS = {"s1_en": 24, "s1_ru": 24, "s2_en": 12, "s2_ru": 12}
@@ -295,16 +294,17 @@ def speech_top_topic(spark: SparkSession, folder: str) -> DataFrame:
                        F.try_element_at("by_topic", F.col("top_topic")).alias("assigned_prob"), "topic_keywords", speech_url().alias("url"))
 
 
+def speech_years(spark: SparkSession, folder: str) -> DataFrame:
+    """(corpus, id, year) of every speech with a year of four digits; of several years the first."""
+    year = F.trim("year")
+    rows = speech_rows(spark, folder).select("corpus", norm_id(F.col("id")).alias("id"), F.when(year.rlike(r"^[0-9]{4}\z"), year).try_cast("int").alias("year"))
+    return rows.filter("id is not null and year is not null").groupBy("corpus", "id").agg(F.min("year").alias("year"))
+
+
 def topic_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Speeches and share of speeches per corpus, topic and year, with the change since the previous year."""
-    year = F.trim("year")
-    years = (speech_rows(spark, folder).select("corpus", norm_id(F.col("id")).alias("id"), F.when(year.rlike(r"^[0-9]{4}\z"), year).try_cast("int").alias("year"))
-             .filter("id is not null and year is not null").groupBy("corpus", "id").agg(F.min("year").alias("year")))
-    speeches = best_row_per_speech(spark, folder).filter("top_topic >= 0").join(years, ["corpus", "id"])
-    counts = speeches.groupBy("corpus", F.col("top_topic").alias("topic_id"), "year").agg(F.count(F.lit(1)).alias("n"))
-    path = run_path(spark, "topic_years")
-    counts.write.parquet(path)
-    counts = spark.read.parquet(path)
+    speeches = best_row_per_speech(spark, folder).filter("top_topic >= 0").join(speech_years(spark, folder), ["corpus", "id"])
+    counts = written(speeches.groupBy("corpus", F.col("top_topic").alias("topic_id"), "year").agg(F.count(F.lit(1)).alias("n")), "topic_years")
     totals = counts.groupBy("corpus", "year").agg(F.sum("n").alias("total"))
     grid = counts.select("corpus", "topic_id").distinct().join(totals, "corpus").join(counts, ["corpus", "topic_id", "year"], "left")
     grid = grid.withColumn("n_speeches", F.coalesce("n", F.lit(0))).withColumn("share", F.col("n_speeches") / F.col("total"))

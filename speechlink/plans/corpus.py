@@ -399,16 +399,16 @@ def gazetteer_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def geocode_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Fill missing machine coordinates from the gazetteer, looking each distinct location up once.
 
-    Distinct keys are looked up (misses kept as NULL rows, so a rerun knows
-    them too) and the small lookup result is joined back to every record.
+    The places found are at most the gazetteer's, so they are sent to the
+    records, which never meet by place.
     """
     rows = speech_rows(spark, folder).select(
         F.trim(F.col("id")).alias("id"), "corpus", "location", to_double(F.col("latitude")).alias("lat"),
         to_double(F.col("longitude")).alias("lon"), location_key(F.col("location")).alias("key"),
     )
     keys = rows.filter(F.col("key").isNotNull() & (F.col("lat").isNull() | F.col("lon").isNull())).select("key").distinct()
-    cache = keys.join(gazetteer_lookup(spark, folder), "key", "left")
-    out = rows.join(cache, "key", "left")
+    places = keys.join(gazetteer_lookup(spark, folder), "key")
+    out = rows.join(F.broadcast(places), "key", "left")
     given = F.col("lat").isNotNull() & F.col("lon").isNotNull()
     found = F.col("g_lat").isNotNull() & F.col("g_lon").isNotNull()
     return out.select(

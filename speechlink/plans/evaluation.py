@@ -2,7 +2,7 @@
 
 Topic evaluation joins each declared speech to its dominant predicted topic,
 maps the topic to a site theme, and counts true/false positives and false
-negatives per label with one aggregation over (doc, label) indicator rows;
+negatives per label with one aggregation over the marks of every doc;
 the label universe is every label declared anywhere in the evaluated corpus.
 """
 
@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from speechlink.functions import geo as G
 from speechlink.functions.ids import norm_id
 from speechlink.functions.lists import declared_labels
+from speechlink.operators.gates import require_columns
 from speechlink.plans import sqltext as Q
-from speechlink.plans.assignments import best_row_per_speech
+from speechlink.plans.assignments import best_row_per_speech, stored_rows
 from speechlink.plans.vectors import dominant_topic
-from speechlink.sources.tables import TABLE_ORDER, speech_rows, table
+from speechlink.sources.tables import TABLE_ORDER, speech_rows, table, written
 
 EVAL_CORPUS = "s1_en"
 NO_THEME = "none"
@@ -67,28 +68,19 @@ def prf(tp, fp, fn):
     return p, r, f
 
 
-def label_counts(mapped: DataFrame, universe: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """tp, fp, fn per universe label over mapped docs (id, theme, labels), optionally per ``by`` group."""
-    by = by or []
-    truth = mapped.select(*by, "id", F.explode(F.array_distinct("labels")).alias("label")).withColumn("t", F.lit(1))
-    pred = mapped.select(*by, "id", F.col("theme").alias("label")).withColumn("p", F.lit(1))
-    both = truth.join(pred, [*by, "id", "label"], "full_outer").join(universe, "label")
-    counts = both.groupBy(*by, "label").agg(
-        F.count_if(F.col("t").isNotNull() & F.col("p").isNotNull()).alias("tp"),
-        F.count_if(F.col("t").isNull() & F.col("p").isNotNull()).alias("fp"),
-        F.count_if(F.col("t").isNotNull() & F.col("p").isNull()).alias("fn"),
-    )
-    grid = universe if not by else _label_grid(mapped, universe, by)
-    return grid.join(counts, [*by, "label"], "left").select(
-        *by, "label", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("tp", "fp", "fn")])
+def label_counts(mapped: DataFrame, universe: DataFrame) -> DataFrame:
+    """tp, fp, fn per row of ``universe`` over mapped docs (theme, labels).
 
-
-def _label_grid(mapped: DataFrame, universe: DataFrame, by: list[str]) -> DataFrame:
-    """Every (group, universe label) pair: the universe is collected per group as one small array
-    (bounded by the number of distinct labels) and exploded next to each group key."""
-    labels = universe.agg(F.collect_set("label").alias("labels"))
-    groups = mapped.select(*by).distinct().withColumn("_one", F.lit(1))
-    return groups.join(labels.withColumn("_one", F.lit(1)), "_one").select(*by, F.explode("labels").alias("label"))
+    ``universe`` has the labels and whatever columns its counts are split by.
+    A doc tells in its own row which labels it declares and which it is given,
+    so only counts are shuffled.
+    """
+    marks = F.transform(F.array_distinct(F.concat("labels", F.array("theme"))), lambda x: F.struct(
+        x.alias("label"), F.array_contains("labels", x).alias("declared"), (x == F.col("theme")).alias("given")))
+    by = [c for c in universe.columns if c != "label"]
+    counts = mapped.select(*by, F.inline(marks)).groupBy(*by, "label").agg(
+        F.count_if(F.col("declared") & F.col("given")).alias("tp"), F.count_if(~F.col("declared")).alias("fp"), F.count_if(~F.col("given")).alias("fn"))
+    return universe.join(counts, [*by, "label"], "left").select(*by, "label", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("tp", "fp", "fn")])
 
 
 def topic_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +89,8 @@ def topic_validation(spark: SparkSession, folder: str) -> DataFrame:
     mapped = joined_docs(spark, folder).join(F.broadcast(themes(spark, folder)), "topic_id")
     per = label_counts(mapped, universe)
     p, r, f = prf(F.col("tp"), F.col("fp"), F.col("fn"))
-    per = per.select("label", "tp", "fp", "fn", p.alias("precision"), r.alias("recall"), f.alias("f1"))
+    # a row per label, read three times
+    per = written(per.select("label", "tp", "fp", "fn", p.alias("precision"), r.alias("recall"), f.alias("f1")), "label_scores")
     sums = per.agg(F.sum("tp").alias("tp"), F.sum("fp").alias("fp"), F.sum("fn").alias("fn"),
                    F.avg("precision").alias("mp"), F.avg("recall").alias("mr"), F.avg("f1").alias("mf"))
     mp_, mr_, mf_ = prf(F.col("tp"), F.col("fp"), F.col("fn"))
@@ -108,24 +101,46 @@ def topic_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def eval_by_mapping_set(spark: SparkSession, folder: str) -> DataFrame:
-    """Hit rates and averaged scores for the mapping sets all, high+medium and high, in one pass.
+    """Hit rates and averaged scores for the mapping sets all, high+medium and high."""
+    return scores_by_mapping_set(written(joined_docs(spark, folder), "evaluated_docs"), table(spark, folder, "theme_map"), label_universe(spark, folder))
+
+
+def stored_topic_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """The scores of ``eval_by_mapping_set`` for the stored probability export, which may have been edited by hand.
+
+    Nothing is computed anew: a speech's topic is the one with its highest
+    stored probability. Every declared record counts, repeated ids too. The
+    evaluated records are written with their topic, theme and hit.
+    """
+    require_columns(table(spark, folder, "stored_probabilities"), ["id", "topic_id", "prob"], "stored_probabilities")
+    top = F.max(F.struct("prob", (-F.col("topic_id")).alias("order")))["order"]
+    dominant = stored_rows(spark, folder).filter(F.col("corpus") == EVAL_CORPUS).groupBy("id").agg((-top).cast("int").alias("topic_id"))
+    mapping = table(spark, folder, "theme_map").select("topic_id", F.trim("declared_theme").alias("declared_theme"), F.lower(F.trim("confidence")).alias("confidence")).distinct()
+    theme = mapping.filter(F.col("declared_theme") != NO_THEME).select("topic_id", F.col("declared_theme").alias("theme")).distinct()
+    details = declared_subset(spark, folder).join(dominant, "id").join(F.broadcast(theme), "topic_id", "left")
+    details = written(details.withColumn("hit", F.coalesce(F.array_contains("labels", F.col("theme")), F.lit(False))), "stored_evaluation")
+    return scores_by_mapping_set(details.select("id", "labels", "topic_id"), mapping, label_universe(spark, folder))
+
+
+def scores_by_mapping_set(joined: DataFrame, mapping: DataFrame, universe: DataFrame) -> DataFrame:
+    """One row of scores per mapping set, over docs (labels, topic_id).
 
     Each theme row is expanded to the sets its confidence belongs to, so
     every metric is one aggregation grouped by mapping_set.
     """
-    universe = label_universe(spark, folder)
-    joined = joined_docs(spark, folder)
+    spark = joined.sparkSession
     sets = spark.createDataFrame([(n, c) for n, cs in MAPPING_SETS for c in cs], "mapping_set string, confidence string")
     set_names = spark.createDataFrame([(n,) for n, _ in MAPPING_SETS], "mapping_set string")
-    t = table(spark, folder, "theme_map").filter(F.col("declared_theme") != NO_THEME).select(
+    every_set = F.explode(F.array(*[F.lit(n) for n, _ in MAPPING_SETS]))
+    t = mapping.filter(F.col("declared_theme") != NO_THEME).select(
         "topic_id", F.col("declared_theme").alias("theme"), "confidence").join(sets, "confidence").drop("confidence")
-    docs = joined.withColumn("mapping_set", F.explode(F.array(*[F.lit(n) for n, _ in MAPPING_SETS])))
+    docs = joined.withColumn("mapping_set", every_set)
     docs = docs.join(F.broadcast(t), ["mapping_set", "topic_id"], "left")
     docs = docs.withColumn("hit", F.coalesce(F.array_contains("labels", F.col("theme")), F.lit(False)).cast("int"))
     head = docs.groupBy("mapping_set").agg(
         F.count(F.lit(1)).alias("n_docs"), F.count("theme").alias("n_mapped"), F.avg("hit").alias("hit_rate_all"),
         F.avg(F.when(F.col("theme").isNotNull(), F.col("hit"))).alias("hit_rate_mapped"))
-    per = label_counts(docs.filter(F.col("theme").isNotNull()), universe, ["mapping_set"])
+    per = label_counts(docs.filter(F.col("theme").isNotNull()), universe.withColumn("mapping_set", every_set))
     p, r, f = prf(F.col("tp"), F.col("fp"), F.col("fn"))
     per = per.select("mapping_set", "tp", "fp", "fn", p.alias("p"), r.alias("r"), f.alias("f"))
     agg = per.groupBy("mapping_set").agg(
@@ -146,7 +161,7 @@ def distinct_id_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct normalized ids at each stage of the topic evaluation."""
     assigned = best_row_per_speech(spark, folder).filter(F.col("corpus") == EVAL_CORPUS).select("id")
     declared = declared_rows(spark, folder).select("id")
-    joined = joined_docs(spark, folder)
+    joined = written(joined_docs(spark, folder).select("id", "topic_id"), "joined_ids")
     mapped = joined.join(F.broadcast(themes(spark, folder)), "topic_id")
     stages = [("assigned", assigned), ("declared", declared), ("joined", joined.select("id")), ("mapped", mapped.select("id"))]
     out = None

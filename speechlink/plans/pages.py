@@ -188,6 +188,24 @@ def listing_index_build(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+PAGE_INDEX_HOSTS = {"s1_en": "www.state-portal.example", "s1_ru": "ru.www.state-portal.example"}
+
+
+def page_link_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct speech link of every listing page of source 1, so a speech that moved keeps each appearance.
+
+    The index is a table that later runs extend by the links it lacks.
+    """
+    host = F.element_at(F.create_map(*[F.lit(x) for pair in PAGE_INDEX_HOSTS.items() for x in pair]), F.col("corpus"))
+    pages = parse_listing(table(spark, folder, "listing_pages").filter(F.col("corpus").isin(*PAGE_INDEX_HOSTS))).filter("valid")
+    links = pages.select("corpus", "page_num", F.explode("items").alias("href")).select("corpus", "page_num", resolve(F.col("href"), host, "https").alias("url"))
+    links = links.select("corpus", "page_num", id_from_url(F.col("url")).alias("id"), "url").filter("id is not null")
+    path = source_path(spark, "page_link_index", folder)
+    fresh = links.subtract(spark.read.schema(links.schema).parquet(path)) if path_exists(spark, path) else links.distinct()
+    fresh.write.mode("append").parquet(path)
+    return spark.read.schema(links.schema).parquet(path)
+
+
 def pending_speeches(spark: SparkSession, folder: str) -> DataFrame:
     """Index ids of a corpus with no scraped record yet, in index order, so a scrape can resume."""
     index = index_of(table(spark, folder, "listing_pages"))
@@ -333,7 +351,9 @@ def append_gallery_images(spark: SparkSession, folder: str) -> DataFrame:
     gallery = pages.select(F.col("corpus").alias("g_corpus"), F.col("path").alias("g_path"), F.col("imgs").alias("g_imgs"),
                            F.col("page_id").alias("g_page_id"))
     gallery = first_per_group(gallery, ["g_corpus", "g_path"], [F.col("g_page_id")]).drop("g_page_id")
-    main = pages.filter(~F.coalesce(pages["path"].rlike(r"/photos?/"), F.lit(False)))
+    # a page without a gallery looks for its own number, which is no path, so that these pages spread over all tasks
+    wanted = F.coalesce("gallery_path", F.col("page_id").cast("string"))
+    main = pages.filter(~F.coalesce(pages["path"].rlike(r"/photos?/"), F.lit(False))).withColumn("gallery_path", wanted)
     joined = main.join(gallery, (main["corpus"] == gallery["g_corpus"]) & (main["gallery_path"] == gallery["g_path"]), "left")
     tagged = F.concat(
         F.transform("imgs", lambda i: F.struct(i["src"].alias("src"), i["caption"].alias("caption"), F.lit("main").alias("origin"))),

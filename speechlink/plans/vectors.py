@@ -266,9 +266,9 @@ def topic_representatives(spark: SparkSession, folder: str, k: int = 3) -> DataF
     """Three speeches per topic nearest to its centroid, with a text preview."""
     docs = forced_with_vectors(spark, folder)
     cents = centroids_of(docs)
-    members = best_row_per_speech(spark, folder).filter(F.col("top_topic") >= 0).select(
-        "corpus", "id", F.col("top_topic").alias("topic_id")).join(unit_doc_vectors(spark, folder), "id")
-    scored = members.join(cents.select("corpus", "topic_id", "centroid"), ["corpus", "topic_id"]).withColumn(
+    members = docs.filter(~F.col("moved") & (F.col("forced_topic") >= 0)).withColumnRenamed("forced_topic", "topic_id")
+    # one centroid per topic of the model: broadcast, so a large topic never fills one task
+    scored = members.join(F.broadcast(cents.select("corpus", "topic_id", "centroid")), ["corpus", "topic_id"]).withColumn(
         "similarity", V.dot(F.col("unit"), F.col("centroid")))
     reps = top_k(scored.select("corpus", "topic_id", "id", "similarity"), ["corpus", "topic_id"],
                  [F.round("similarity", SIMILARITY_DIGITS).desc(), F.col("id")], k)

@@ -1,8 +1,8 @@
 """Text exports of speech records (CSV) in UTF-8, UTF-8 with BOM, or Windows-1251.
 
-Spark replaces bytes that do not decode with U+FFFD, so the reader tries the
-candidate encodings in order and keeps the first under which no cell holds
-the replacement mark. Multi-line cells need ``multiLine`` and ``escape``.
+The encoding follows from the bytes: an export whose lines are all valid UTF-8
+is read as such, any other as Windows-1251. Cells may hold line breaks, so one
+task reads each file; write large exports as many files.
 """
 
 from __future__ import annotations
@@ -12,10 +12,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speechlink.session import run_path
+from speechlink.sources.tables import written
 
-CANDIDATE_ENCODINGS = ["UTF-8", "windows-1251"]
-BOM = "\ufeff"
+BOM = "﻿"
+UNDEFINED = "98"  # the one byte, in hexadecimal, that means nothing in Windows-1251
 
 
 JAVA_CHARSETS = "spark.sql.legacy.javaCharsets"
@@ -38,28 +38,23 @@ def read_csv(spark: SparkSession, path: str, encoding: str) -> DataFrame:
     return df.toDF(*[c.replace(BOM, "").strip() for c in df.columns])
 
 
-def replacement_rows(df: DataFrame) -> int:
-    cond = None
-    for c in df.columns:
-        m = F.coalesce(F.col(c).contains("\ufffd"), F.lit(False))
-        cond = m if cond is None else cond | m
-    return df.filter(cond).limit(1).count()
+def encoding_of(spark: SparkSession, path: str) -> str:
+    """The encoding of the text files at ``path``; fails when their bytes fit none."""
+    foreign = spark.read.text(path).filter(~F.is_valid_utf8("value"))  # lines keep their bytes as they are
+    if foreign.isEmpty():
+        return "UTF-8"
+    if not foreign.filter(F.hex(F.col("value").cast("binary")).rlike(f"^(..)*{UNDEFINED}")).isEmpty():
+        raise ValueError(f"{path}: neither UTF-8 nor Windows-1251")
+    return "windows-1251"
 
 
 def read_any_encoding(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
-    """The export at ``path`` decoded with the first candidate encoding that decodes cleanly.
+    """The export at ``path`` and its encoding.
 
-    The decoded rows are written once as Parquet under the job output folder
-    and read back, so later stages (and recomputation after a lost executor)
-    never depend on the charset setting that decoding needed.
+    The decoded rows are written once as Parquet and read back, so later
+    stages (and recomputation after a lost executor) never depend on the
+    charset setting that decoding needed.
     """
-    for enc in CANDIDATE_ENCODINGS:
-        with java_charsets(spark):
-            df = read_csv(spark, path, enc)
-            clean = replacement_rows(df) == 0
-            if clean:
-                out = run_path(spark, "decoded_export")
-                df.write.mode("error").parquet(out)
-        if clean:
-            return spark.read.parquet(out), enc
-    raise ValueError(f"{path}: no candidate encoding decodes the export ({CANDIDATE_ENCODINGS})")
+    encoding = encoding_of(spark, path)
+    with java_charsets(spark):
+        return written(read_csv(spark, path, encoding), "decoded_export"), encoding

@@ -7,10 +7,11 @@ pushdown reach the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechlink.functions.ids import is_header_id
+from speechlink.session import run_path
 
 TABLES = (
     "speech_records", "article_pages", "listing_pages", "chunk_vectors", "image_files",
@@ -47,5 +48,8 @@ def assignment_rows(spark: SparkSession, folder: str) -> DataFrame:
     return df.filter(F.coalesce(F.trim(F.col("id")) != F.lit("ID"), F.lit(True)))
 
 
-def not_blank(c: Column) -> Column:
-    return F.coalesce(F.trim(c) != F.lit(""), F.lit(False))
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the job output folder and read it back, so that several readers share the work and a lost executor repeats none of it."""
+    path = run_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
