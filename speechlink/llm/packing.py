@@ -11,8 +11,10 @@ themselves look up their place as they stream by.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -28,6 +30,12 @@ CAPACITY = 4096
 END = 1  # id that closes every document
 SLICE_BYTES = 2_000_000  # text whose distinct words are looked up at once
 KNOWN_WORDS = 500_000  # words whose ids a task remembers
+GROUP = 64  # words tokenised at once
+
+_KIND = np.zeros(256, np.uint8)  # 1: ASCII letter or digit, 2: ASCII punctuation but the apostrophe, which may belong to letters
+_KIND[33:127] = 2
+_KIND[[*range(48, 58), *range(65, 91), *range(97, 123)]] = 1
+_KIND[39] = 0
 
 
 class RoomTree:
@@ -89,6 +97,18 @@ def place_lengths(counts: dict[int, int], capacity: int = CAPACITY) -> np.ndarra
     return np.array(runs, np.int64).reshape(-1, 5)
 
 
+def _parted(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, end, row) of words cut where ASCII letters or digits meet ASCII punctuation, as the vocabulary cuts them too."""
+    kind = _KIND[data]
+    cuts = np.flatnonzero(kind[1:] * kind[:-1] == 2) + 1
+    edges = []
+    for known in (starts, ends):
+        marked = np.zeros(len(data) + 1, bool)
+        marked[known] = marked[cuts] = True
+        edges.append(np.flatnonzero(marked))
+    return *edges, np.searchsorted(offsets, edges[0], "right") - 1
+
+
 class WordTokens:
     """Token ids of texts, made word by word: this vocabulary never joins what white space parts."""
 
@@ -97,16 +117,40 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.model, self.exact = Tokenizer.from_str(definition), False
+        self.closing = np.zeros(self.model.get_vocab_size(), bool)  # tokens that end a run of letters
+        if suffix := json.loads(definition)["model"].get("end_of_word_suffix"):
+            self.closing[[i for token, i in self.model.get_vocab().items() if token.endswith(suffix)]] = True
         self.forget()
 
     def forget(self) -> None:
         self.words, self.at, self.ids = np.zeros(0, np.uint64), np.zeros((0, 2), np.int64), np.zeros(0, np.uint32)
 
     def learn(self, words: np.ndarray, texts: list[str]) -> None:
-        found = [x.ids for x in self.model.encode_batch_fast(texts, add_special_tokens=False)]
+        """Remember the ids of new words.
+
+        Words of letters only are tokenised many at a time, which is cheaper.
+        Each has at least one closing token, so if a group has as many as
+        words, these tell the words apart; else its words are taken one by one.
+        """
+        at, ids, total = np.zeros((len(texts), 2), np.int64), [self.ids], len(self.ids)
+        letters, alone = [], []
+        for k, text in enumerate(texts):
+            (letters if text.isalpha() else alone).append(k)
+        groups = [letters[k:k + GROUP] for k in range(0, len(letters), GROUP)]
+        for group, found in zip(groups, self.model.encode_batch_fast([" ".join([texts[k] for k in g]) for g in groups], add_special_tokens=False), strict=True):
+            own = np.array(found.ids, np.uint32)
+            ends = np.flatnonzero(self.closing[own]) + 1
+            if len(ends) == len(group):
+                sizes = np.diff(ends, prepend=0)
+                at[group] = np.stack([total + ends - sizes, sizes], 1)
+                ids.append(own)
+                total += len(own)
+            else:
+                alone += group
+        found = [x.ids for x in self.model.encode_batch_fast([texts[k] for k in alone], add_special_tokens=False)]
         sizes = np.array([len(x) for x in found], np.int64)
-        at = np.stack([len(self.ids) + np.cumsum(sizes) - sizes, sizes], 1)
-        self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], np.uint32)])
+        at[alone] = np.stack([total + np.cumsum(sizes) - sizes, sizes], 1)
+        self.ids = np.concatenate([*ids, np.fromiter(chain.from_iterable(found), np.uint32)])
         place = np.searchsorted(self.words, words)
         self.words, self.at = np.insert(self.words, place, words), np.insert(self.at, place, at, 0)
 
@@ -115,6 +159,8 @@ class WordTokens:
         for first, end, data, offsets in slices(texts, SLICE_BYTES):
             starts, ends, rows = word_starts(data, offsets)
             raw = data.tobytes()
+            if b"<|" not in raw:
+                starts, ends, rows = _parted(data, offsets, starts, ends)
             hashes = word_hashes(data, starts, lower=b"<|" not in raw)  # the vocabulary ignores case, but not in its special tokens
             words, place, which = np.unique(hashes, return_index=True, return_inverse=True)
             if len(self.words) > KNOWN_WORDS or (b"<|" in raw) != self.exact:
