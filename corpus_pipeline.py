@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from speechlink.llm import exact_copies, language, mixing, packing, similar_texts
 from speechlink.llm.queries import source_weights, tokenizer_file
-from speechlink.llm.tables import rows_outside, written
-from speechlink.sources.tables import table
+from speechlink.llm.tables import rows_outside
+from speechlink.sources.tables import table, written
 
 MIN_LANGUAGE_SCORE = 0.25  # below this a text is near no known language
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speechlink.llm.tables import written
+from speechlink.llm.tables import Scratch
 
 
 def _with_least(edges: DataFrame) -> DataFrame:
@@ -24,20 +26,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: each node hands its larger
     neighbours, then its smaller ones, to the least node it knows. Edges never
     grow in number and the rounds grow with the logarithm of the longest
-    chain. Every round is written to shared storage. Links that repeat, join
-    a node to itself or hold a NULL are ignored; no links give no rows.
+    chain. Every round is written to shared storage and replaces the one
+    before. Links that repeat, join a node to itself or hold a NULL are
+    ignored; no links give no rows.
     """
     a, b = links.columns
-    edges = written(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
-                    .filter(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") != F.col("v"))).distinct(), "links")
+    scratch = Scratch(links.sparkSession)
+    edges = scratch.written(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+                            .filter(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") != F.col("v"))).distinct(), "round-0")
     state = _state(edges)
-    while True:
+    for turn in count(1):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = _with_least(both).filter(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         near = _with_least(large)
         small = (near.select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
                  .select("e.*").filter(F.col("u") != F.col("v")).distinct())
-        edges = written(small, "links")
+        edges = scratch.written(small, f"round-{turn}")
+        scratch.remove(f"round-{turn - 1}")
         before, state = state, _state(edges)
         if state == before:
             break

@@ -17,9 +17,10 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speechlink.llm.tables import rows_among, rows_outside
+from speechlink.llm.tables import Scratch, rows_among, rows_outside
 from speechlink.operators.gates import fail_if_rows
 from speechlink.session import run_path
+from speechlink.sources.tables import written
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 STORE = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
@@ -96,5 +97,7 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", base:
 
 def without_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with their columns as they are."""
-    dropped = exact_copies(docs, key, text).filter("not kept").select(F.col("place").alias("_place"))
+    scratch = Scratch(docs.sparkSession)
+    dropped = written(exact_copies(docs, key, text, scratch.path("copies")).filter("not kept").select(F.col("place").alias("_place")), "dropped")
+    scratch.remove("copies")  # nothing goes on from this state
     return rows_outside(docs.withColumn("_place", _place()), ["_place"], dropped).drop("_place")

@@ -31,8 +31,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speechlink.llm.components import connected_components
-from speechlink.llm.tables import written
+from speechlink.llm.tables import Scratch
 from speechlink.llm.words import mix, slices, window_hashes, word_hashes, word_starts
+from speechlink.sources.tables import written
 
 WIDTH = 5
 SHARD_BYTES = 16_000_000  # text behind one part of the shingle index
@@ -220,7 +221,7 @@ def _needed_sets(bitmap):
     return run
 
 
-def sets_of(texts: DataFrame, needed: DataFrame) -> DataFrame:
+def sets_of(texts: DataFrame, needed: DataFrame, scratch: Scratch) -> DataFrame:
     """(set, tokens) of the digests in ``needed``; a bitmap of fixed size keeps most other texts from the shuffle."""
     bit = F.pmod("set", F.lit(BITMAP))
     words = needed.groupBy((bit / 32).cast("int").alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 32).cast("int"))).alias("bits")).collect()
@@ -228,16 +229,19 @@ def sets_of(texts: DataFrame, needed: DataFrame) -> DataFrame:
     for r in words:
         bitmap[r.word] = r.bits
     near = texts.mapInArrow(_needed_sets(texts.sparkSession.sparkContext.broadcast(bitmap)), "set long, tokens array<long>")
-    return written(near.dropDuplicates(["set"]).join(needed, "set", "left_semi"), "sets")
+    return scratch.written(near.dropDuplicates(["set"]).join(needed, "set", "left_semi"), "sets")
 
 
-def near_pairs(pairs: DataFrame, described: DataFrame) -> DataFrame:
+def near_pairs(pairs: DataFrame, described: DataFrame, scratch: Scratch) -> DataFrame:
     """The pairs (a, b) whose signatures allow a Jaccard similarity of 0.8, with their sizes; similar sets differ in at most a ninth of their sizes' sum."""
     named = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    marks = written(described.select("set", "size", "signature").join(named, "set", "left_semi").dropDuplicates(["set"]), "signatures")
+    marks = scratch.written(described.select("set", "size", "signature").join(named, "set", "left_semi").dropDuplicates(["set"]), "signatures")
     a, b = (marks.select(F.col("set").alias(k), F.col("size").alias(f"{k}_size"), F.col("signature").alias(f"{k}_bits")) for k in "ab")
     differ = F.aggregate(F.zip_with("a_bits", "b_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-    return written(pairs.join(a, "a").join(b, "b").filter(9 * differ <= F.col("a_size") + F.col("b_size")).select("a", "b", "a_size", "b_size"), "near_pairs")
+    near = pairs.join(a, "a").join(b, "b").filter(9 * differ <= F.col("a_size") + F.col("b_size")).select("a", "b", "a_size", "b_size")
+    near = scratch.written(near, "near_pairs")
+    scratch.remove("signatures")
+    return near
 
 
 def similar(near: DataFrame, sets: DataFrame) -> DataFrame:
@@ -310,18 +314,21 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     described = written(rows.mapInArrow(_describe(frequent, shards), f"_id {rows.schema['_id'].dataType.simpleString()}, size long, set long, rare long, hot array<long>, signature array<long>"), "shingle_counts")
     hot = described.filter(F.size("hot") > 0).select("set", "rare", F.explode("hot").alias("token"))
     leaders = hot.groupBy("token").agg(F.min(F.struct("rare", "set"))["set"].alias("leader"))
-    family = written(hot.join(leaders, "token").select("leader", "set").distinct(), "families")
+    scratch = Scratch(docs.sparkSession)
+    family = scratch.written(hot.join(leaders, "token").select("leader", "set").distinct(), "families")
     lists = texts.mapInArrow(_index_parts(frequent, shards), "part int, held binary").groupBy("part").applyInArrow(_pairs, "a long, b long")
-    pairs = written(lists.unionByName(family.filter("leader != set").select(F.col("leader").alias("a"), F.col("set").alias("b"))).distinct(), "pairs")
+    pairs = scratch.written(lists.unionByName(family.filter("leader != set").select(F.col("leader").alias("a"), F.col("set").alias("b"))).distinct(), "pairs")
 
-    near = near_pairs(pairs, described)
-    sets = sets_of(texts, near.select(F.explode(F.array("a", "b")).alias("set")).unionByName(family.select("set")).distinct())
-    links = written(similar(near, sets), "links")
+    near = near_pairs(pairs, described, scratch)
+    scratch.remove("pairs")
+    sets = sets_of(texts, near.select(F.explode(F.array("a", "b")).alias("set")).unionByName(family.select("set")).distinct(), scratch)
+    links = scratch.written(similar(near, sets), "links")
     linked = links.select(F.col("a").alias("leader"), F.col("b").alias("set")).union(family.filter("leader = set"))
-    links = links.unionByName(family_rest(family, linked, sets))
+    components = connected_components(links.unionByName(family_rest(family, linked, sets)))
+    scratch.remove("near_pairs", "sets", "links", "families")
 
     groups = described.filter("set is not null").groupBy("set").agg(F.min("_id").alias("least"))
-    joined = groups.join(connected_components(links).withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    joined = groups.join(components.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     least = joined.groupBy("component").agg(F.min("least").alias("component_id"))
     known = written(joined.join(least, "component").select("set", "component_id"), "components")
     return described.join(known, "set", "left").select(F.col("_id").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component_id", "_id").alias("component_id"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechlink.session import run_path
@@ -10,11 +10,33 @@ from speechlink.session import run_path
 BUCKETS = 1 << 18
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once and read it back: later steps share it, and a lost executor costs no recomputation."""
-    path = run_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+class Scratch:
+    """Tables that only lead to later ones, in a folder made for one run.
+
+    Each can be removed as soon as what follows from it is written; until then
+    it spares the work behind it when executors are lost.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.folder, self.names = spark, run_path(spark, "scratch"), set()
+
+    def path(self, name: str) -> str:
+        """Where this run keeps ``name``."""
+        self.names.add(name)
+        return f"{self.folder}/{name}"
+
+    def written(self, df: DataFrame, name: str) -> DataFrame:
+        path = self.path(name)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self, *names: str) -> None:
+        """Delete tables of this run; a name that it did not write is an error."""
+        context = self.spark.sparkContext
+        for name in names:
+            self.names.remove(name)
+            path = context._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def _split(rows: DataFrame, keys: list[str], named: DataFrame) -> tuple[DataFrame, DataFrame]:
