@@ -279,7 +279,7 @@ def image_arrays_by_list(records: DataFrame, best: DataFrame) -> DataFrame:
     keep NULLs in place. The result is keyed by the list itself so repeated
     records share one computation and keep their own rows.
     """
-    keys = records.select(*LIST_KEY).distinct()
+    keys = records.filter("sid is not null").select(*LIST_KEY).distinct()
     elems = keys.select(*LIST_KEY, F.posexplode(json_list(F.col("stored_image_filepaths"))).alias("pos", "raw"))
     elems = elems.withColumn("norm_path", norm_path_expr(F.col("raw"), F.col("sid")))
     b = best.select("corpus", norm_id(F.col("speech_id")).alias("sid"), "norm_path", "topic_id", "probability", "topic_label", "topic_group")
@@ -295,15 +295,15 @@ def image_arrays_by_list(records: DataFrame, best: DataFrame) -> DataFrame:
     )
 
 
-# Join key of a record and its speech: the normalized id, with '' standing for a missing id
-# (a normalized id is never empty), so records without an id still meet their own image arrays.
+# Join key of a record and its speech.
 SPEECH_KEY = "_speech_key"
 ARRAY_TYPES = {"image_topics": "array<int>", "image_scores": "array<double>", "image_labels": "array<string>",
                "image_groups": "array<string>"}
 
 
-def speech_key(sid: Column) -> Column:
-    return F.coalesce(sid, F.lit(""))
+def speech_key() -> Column:
+    """The normalized id of a record; without one, a value that no speech has and that differs from record to record, so they spread over all tasks."""
+    return F.coalesce("sid", F.concat(F.lit("-"), F.xxhash64("url", "title", "full_text").cast("string")))
 
 
 def attach_image_arrays(records: DataFrame, arrays: DataFrame) -> DataFrame:
@@ -314,22 +314,23 @@ def attach_image_arrays(records: DataFrame, arrays: DataFrame) -> DataFrame:
     key; each record then picks the entry of its own list. Joining on the
     speech key, not the list text, lets this join share the partitioning of
     the record's other joins on the same key, so the wide record rows are
-    shuffled once.
+    shuffled once. Images of a record without an id have no topic.
     """
-    per_speech = arrays.withColumn(SPEECH_KEY, speech_key(F.col("sid"))).groupBy("corpus", SPEECH_KEY).agg(
+    per_speech = arrays.withColumn(SPEECH_KEY, F.col("sid")).groupBy("corpus", SPEECH_KEY).agg(
         F.collect_list(F.struct(F.col("stored_image_filepaths").alias("list"), *ARRAY_TYPES)).alias("_lists"))
     out = records.join(per_speech, ["corpus", SPEECH_KEY], "left")
     own = F.try_element_at(F.filter(F.coalesce(F.col("_lists"), F.array()),
                                     lambda e: e["list"].eqNullSafe(F.col("stored_image_filepaths"))), F.lit(1))
     for c, t in ARRAY_TYPES.items():
-        out = out.withColumn(c, F.coalesce(own[c], F.array().cast(t)))
+        unknown = F.when(F.col("sid").isNull(), F.transform(json_list(F.col("stored_image_filepaths")), lambda _: F.lit(None)).cast(t))
+        out = out.withColumn(c, F.coalesce(own[c], unknown, F.array().cast(t)))
     return out.drop("_lists")
 
 
 def image_topic_arrays(spark: SparkSession, folder: str) -> DataFrame:
     recs = speech_rows(spark, folder).withColumn("sid", norm_id(F.col("id")))
     best = image_best_of(image_prob_rows(spark, folder), table(spark, folder, "topic_dim"))
-    keyed = recs.select("id", *LIST_KEY, speech_key(F.col("sid")).alias(SPEECH_KEY))
+    keyed = recs.select("id", *LIST_KEY, speech_key().alias(SPEECH_KEY))
     out = attach_image_arrays(keyed, image_arrays_by_list(recs, best))
     return out.select("id", "corpus", "image_topics", "image_scores", "image_labels", "image_groups")
 
@@ -352,7 +353,7 @@ def master_table(spark: SparkSession, folder: str) -> DataFrame:
     best = best_row_per_speech(spark, folder).select("corpus", F.col("id").alias(SPEECH_KEY), "top_topic", "top_prob")
     dim = table(spark, folder, "topic_dim").dropDuplicates(["corpus", "topic_id"]).select(
         "corpus", F.col("topic_id").alias("topic"), "topic_label", "topic_group")
-    m = recs.withColumn(SPEECH_KEY, speech_key(F.col("sid"))).join(best, ["corpus", SPEECH_KEY], "left")
+    m = recs.withColumn(SPEECH_KEY, speech_key()).join(best, ["corpus", SPEECH_KEY], "left")
     m = m.withColumn("topic", F.when(F.col("top_topic") >= 0, F.col("top_topic")))
     m = m.withColumn("prob", F.when(F.col("topic").isNotNull(), F.col("top_prob"))).drop("top_topic", "top_prob")
     m = m.join(F.broadcast(dim), ["corpus", "topic"], "left")
