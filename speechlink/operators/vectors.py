@@ -26,7 +26,3 @@ def sum_vectors(df: DataFrame, group: list[str], vec: str, out: str = "vsum", co
     """Component-wise sum per group (mean times count), with the count."""
     m = mean_vectors(df, group, vec, "_mean", count_col)
     return m.withColumn(out, F.transform("_mean", lambda x: x * F.col(count_col))).drop("_mean")
-
-
-def to_vector(c: Column):
-    return array_to_vector(c)

@@ -132,7 +132,7 @@ def image_prob_rows(spark: SparkSession, folder: str) -> DataFrame:
     # one row per corpus holding its K topic vectors (bounded by the model): broadcast
     rows = imgs.join(F.broadcast(topics), "corpus")
     scores = V.let(V.l2_normalize(F.col("embedding")), lambda u: F.transform(
-        "topic_vecs", lambda t: V.dot(u, V.l2_normalize(t)) * SOFTMAX_SCALE))
+        "topic_vecs", lambda t: V.dot(u, t) * SOFTMAX_SCALE))  # topic vectors have unit length
     return rows.select("corpus", "speech_id", "image_path", "topic_ids", V.softmax(scores).alias("probs"))
 
 
@@ -262,10 +262,6 @@ def image_ref_alignment(spark: SparkSession, folder: str, sample: int = 20) -> D
     return out
 
 
-def existing_references(spark: SparkSession, folder: str) -> DataFrame:
-    return image_ref_alignment(spark, folder).filter("exists")
-
-
 # ---------------------------------------------------------------- per-record image arrays
 
 LIST_KEY = ["corpus", "sid", "stored_image_filepaths"]

@@ -268,7 +268,7 @@ TAG_ROUTES = [("geography", ["geograph", "географ"]), ("topics", ["topic"
 def tag_groups(html: Column) -> Column:
     """array<struct<kind, tags>> of the <h3> groups inside <div class="tags">, in page order."""
     div = H.first_group(html, H.TAGS_DIV)
-    parts = F.slice(F.split(F.coalesce(div, F.lit("")), r"(?i)<h3\b[^>]*>"), 2, 1 << 20)
+    parts = F.filter(F.split(F.coalesce(div, F.lit("")), r"(?i)<h3\b[^>]*>"), lambda _, i: i > 0)
 
     def route(heading: Column) -> Column:
         h = F.lower(heading)
