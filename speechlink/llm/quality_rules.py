@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from speechlink.llm.words import mix, row_sums, slices, window_hashes, word_hashes, word_starts
 
 COMMON_WORDS = 50
-LEAST_SHARE = 0.002  # of a language's words in one task; rarer ones can't be among the most common
+FLUSH = 1_000_000  # distinct words of a language gathered before their counts are handed to the shuffle
 CLASSES = ("lower", "upper", "digit", "space", "point", "symbol", "beyond ASCII")
 MIN_WORDS, MAX_REPEATED = 50, 0.5
 MIN_CHARS_COMPARED, MIN_WORDS_COMPARED = 400, 100
@@ -49,8 +49,14 @@ def _classes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.stack([row_sums((kind == k) & first, offsets) for k in range(len(CLASSES))], 1)
 
 
+def _counts(lang: str, codes: np.ndarray, n: np.ndarray, word: bool) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([lang] * len(codes), pa.string()), pa.array([word] * len(codes), pa.bool_()), pa.array(codes.view(np.int64)), pa.array(n.astype(np.int64))],
+                           ["lang", "word", "code", "n"])
+
+
 def _language_counts(batches):
-    words, classes = {}, {}
+    """Counts of every word, and of character classes and all words (coded after the classes), to be summed over all tasks."""
+    words, totals = {}, {}
     for batch in batches:
         langs = np.array(batch.column("lang").to_pylist(), object)
         for first, end, data, offsets in slices(batch.column("text")):
@@ -58,17 +64,18 @@ def _language_counts(batches):
             hashes, chars = word_hashes(data, starts, lower=True), _classes(data, offsets)
             for lang in set(langs[first:end]):
                 mine = langs[first:end] == lang
-                classes[lang] = classes.get(lang, 0) + chars[mine].sum(0)
                 keys, n = np.unique(hashes[mine[rows]], return_counts=True)
+                totals[lang] = totals.get(lang, 0) + np.append(chars[mine].sum(0), n.sum())
                 held = words.setdefault(lang, [])
                 held.append((keys, n))
                 if len(held) == 16:
                     held[:] = [_merged(held)]
+                    if len(held[0][0]) >= FLUSH:
+                        yield _counts(lang, *held.pop(), word=True)
     for lang, held in words.items():
-        keys, n = _merged(held)
-        often = n >= LEAST_SHARE * n.sum()
-        columns = [np.concatenate([np.arange(len(CLASSES) + 1), keys[often].view(np.int64)]), np.concatenate([classes[lang], [n.sum()], n[often]]).astype(np.int64)]
-        yield pa.record_batch([pa.array([lang] * len(columns[0]), pa.string()), pa.array(np.arange(len(columns[0])) > len(CLASSES)), *map(pa.array, columns)], ["lang", "word", "code", "n"])
+        yield _counts(lang, np.arange(len(CLASSES) + 1), totals[lang], word=False)
+        if held:
+            yield _counts(lang, *_merged(held), word=True)
 
 
 def _merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -81,7 +88,7 @@ def learn_references(docs: DataFrame, text: str = "text", lang: str = "lang") ->
     rows = docs.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).filter("text is not null and lang is not null")
     counts = rows.mapInArrow(_language_counts, "lang string, word boolean, code long, n long").groupBy("lang", "word", "code").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang", "word").orderBy(F.desc("n"), "code"))
-    found = counts.withColumn("rank", rank).filter(~F.col("word") | (F.col("rank") <= COMMON_WORDS)).toPandas()
+    found = counts.withColumn("rank", rank).filter(F.col("rank") <= COMMON_WORDS).toPandas()  # keeps all totals, which are fewer; each task passes on only its own first ones
     chars, words, common = [], [], []
     for _, own in sorted(found.groupby("lang"), key=lambda x: x[0]):
         totals = own[~own["word"]].set_index("code")["n"]

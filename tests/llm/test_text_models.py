@@ -55,6 +55,22 @@ def test_quality_counts(spark, data_root, odd_docs):
     assert docs.select(quality_rules.quality_column(F.col("text"), quality_rules.learn_references(docs.limit(0))).alias("q")).filter("q.kept = q.base_failed").count() == 0
 
 
+def test_common_words_are_counted_over_all_texts(spark, monkeypatch):
+    # Made-up words: 600 about equally rare ones, of which one occurs in every text and another in the first half only.
+    words = [f"w{k}" for k in range(600) for _ in range(1 + k % 97)]
+    random.Random(7).shuffle(words)
+    texts = [" ".join(words[k::60] + ["all"] + ["half"] * (2 if k < 30 else 0)) for k in range(60)]
+    counts = Counter(" ".join(texts).split())
+    expected = sorted(counts.values(), reverse=True)[:quality_rules.COMMON_WORDS]
+    docs = spark.createDataFrame([(k, t, "en") for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+    found = []
+    for parts, flush in ((1, 10**6), (2, 10**6), (7, 1)):
+        monkeypatch.setattr(quality_rules, "FLUSH", flush)
+        found.append(quality_rules.learn_references(docs.repartitionByRange(parts, "doc_id")))
+        assert sorted(np.rint(found[-1].words[0][:-1] * counts.total()).astype(int), reverse=True) == expected
+    assert all((f.common[0] == found[0].common[0]).all() and (f.words == found[0].words).all() and (f.chars == found[0].chars).all() for f in found)
+
+
 def test_quality_rules_keep_sound_texts(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     references = quality_rules.learn_references(docs)
