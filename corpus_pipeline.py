@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from speechlink.llm import exact_copies, language, mixing, packing, similar_texts
 from speechlink.llm.queries import source_weights, tokenizer_file
-from speechlink.llm.tables import rows_outside
+from speechlink.llm.tables import row_place, rows_outside
 from speechlink.sources.tables import table, written
 
 MIN_LANGUAGE_SCORE = 0.25  # below this a text is near no known language
@@ -30,9 +30,11 @@ def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, the one with the least id, of every group of near copies."""
-    dropped = written(similar_texts.similar_groups(docs).filter("doc_id != component_id").select("doc_id"), "near_copies")
-    return rows_outside(docs, ["doc_id"], dropped)
+    """Keep one row of every group of near copies: the one with the least id, or of several such the first by file and row. A NULL id comes last."""
+    rows = docs.withColumn("_place", row_place())
+    named = rows.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_place"))
+    dropped = written(similar_texts.similar_groups(named, "_key").filter("_key != component_id").select("_key._place"), "near_copies")
+    return rows_outside(rows, ["_place"], dropped).drop("_place")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

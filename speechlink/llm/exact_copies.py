@@ -17,7 +17,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speechlink.llm.tables import Scratch, rows_among, rows_outside
+from speechlink.llm.tables import Scratch, row_place, rows_among, rows_outside
 from speechlink.operators.gates import fail_if_rows
 from speechlink.session import run_path
 from speechlink.sources.tables import written
@@ -45,10 +45,6 @@ def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
-def _place() -> Column:
-    return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
-
-
 def _update_state(spark: SparkSession, base: str, id_type: str, files_per_batch: int | None) -> DataFrame:
     """Let the stream take in the arrivals it has not seen; returns (digest, kept, copies) of every distinct text so far."""
     arrivals = spark.readStream.schema(f"id {id_type}, place struct<file: string, row: bigint>, digest binary")
@@ -69,7 +65,7 @@ def _update_state(spark: SparkSession, base: str, id_type: str, files_per_batch:
 def _compare_bytes(docs: DataFrame, text: str, named: DataFrame) -> None:
     """Compare the full texts of every group of copies; differing texts under one digest stop the job."""
     hits = named.filter("copies > 1").select("place")
-    rows = rows_among(docs.select(_place().alias("place"), F.col(text).alias("text")), ["place"], hits)
+    rows = rows_among(docs.select(row_place().alias("place"), F.col(text).alias("text")), ["place"], hits)
     body = normalised(F.col("text"))
     differ = rows.groupBy(F.sha2(body, 256).alias("digest")).agg(F.min(body).alias("first"), F.max(body).alias("last")).filter("first != last")
     fail_if_rows(differ.select("digest"), "different texts share a digest")
@@ -87,7 +83,7 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", base:
     no rows; other columns are not read.
     """
     spark, base = docs.sparkSession, base or run_path(docs.sparkSession, "exact_copies")
-    arrivals = docs.select(F.col(key).alias("id"), _place().alias("place"), F.unhex(F.sha2(normalised(F.col(text)), 256)).alias("digest"))
+    arrivals = docs.select(F.col(key).alias("id"), row_place().alias("place"), F.unhex(F.sha2(normalised(F.col(text)), 256)).alias("digest"))
     arrivals.write.mode("append").parquet(f"{base}/arrivals")
     state = _update_state(spark, base, arrivals.schema["id"].dataType.simpleString(), files_per_batch)
     named = spark.read.schema(arrivals.schema).parquet(f"{base}/arrivals").join(state, "digest")
@@ -101,4 +97,4 @@ def without_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     scratch = Scratch(docs.sparkSession)
     dropped = written(exact_copies(docs, key, text, scratch.path("copies")).filter("not kept").select(F.col("place").alias("_place")), "dropped")
     scratch.remove("copies")  # nothing goes on from this state
-    return rows_outside(docs.withColumn("_place", _place()), ["_place"], dropped).drop("_place")
+    return rows_outside(docs.withColumn("_place", row_place()), ["_place"], dropped).drop("_place")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechlink.session import run_path
@@ -39,6 +39,11 @@ class Scratch:
             path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def row_place() -> Column:
+    """Where a row of a table read from files lies: (file, row)."""
+    return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
 def _split(rows: DataFrame, keys: list[str], named: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows that may be among ``named``, rows that surely are not), told apart by key hashes.
 
