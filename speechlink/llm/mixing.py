@@ -2,7 +2,7 @@
 
 The words of all sources together are shared out by weight; a source can be
 repeated up to ``MAX_REPEATS`` times, and what it cannot give goes to the
-others. Documents are hashed into blocks of about ``BLOCK_WORDS`` words, each
+others. Documents, also those that share an id, are hashed into blocks of about ``BLOCK_WORDS`` words, each
 round over a source takes its blocks in a new random order, and the last round
 stops where the target is met. How many blocks of each source a shard gets is
 drawn by splitting the shards in halves again and again, with a multivariate
@@ -18,6 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from speechlink.llm.tables import repeats, with_tie
 from speechlink.llm.words import count_words
 from speechlink.sources.tables import written
 
@@ -52,16 +53,17 @@ def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> n
 
 @dataclass(frozen=True)
 class Mix:
-    """``sizes``: (id, source, size) of every row. ``sources``: (source, source_size, target, blocks), one row per source.
-    ``draws``: (source, block, draws), what is taken of each block."""
+    """``sizes``: (id, source, size, _tie) of every row. ``sources``: (source, source_size, target, blocks), one row per source.
+    ``draws``: (source, block, draws), what is taken of each block. ``repeated``: the repeated keys, to tell their rows apart again."""
 
     sizes: DataFrame
     sources: DataFrame
     draws: DataFrame
+    repeated: DataFrame
     seed: int
 
     def drawn(self, rows: DataFrame, key: Column, source: Column) -> DataFrame:
-        """``rows`` with the size and target of their source, and ``_draws``: (round, shard) of every time the row is taken."""
+        """``rows``, which have a ``_tie``, with the size and target of their source, and ``_draws``: (round, shard) of every time the row is taken."""
         place = rows.withColumn("_source", _name(source)).join(F.broadcast(self.sources.withColumnRenamed("source", "_source")), "_source")
         place = place.withColumn("_block", _block(key, F.col("blocks"), self.seed)).withColumn("_at", _at(key, self.seed))
         found = place.join(self.draws.select(F.col("source").alias("_source"), F.col("block").alias("_block"), "draws"), ["_source", "_block"], "left")
@@ -76,22 +78,26 @@ def _name(source: Column) -> Column:
 
 
 def _block(key: Column, blocks: Column, seed: int) -> Column:
-    return F.pmod(F.xxhash64(key, F.lit(seed)), blocks)
+    return F.pmod(F.xxhash64(key, "_tie", F.lit(seed)), blocks)
 
 
 def _at(key: Column, seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), key)
+    return F.xxhash64(F.lit(seed), key, "_tie")
 
 
 def plan_mix(docs: DataFrame, weights, key: str = "doc_id", source: str = "source", text: str = "text", shards: int = SHARDS, seed: int = 0) -> Mix:
     """Decide how often every document is taken and for which shard.
 
     ``weights`` gives the weights of a list of sources, which come in code
-    point order with NULL last. Reruns over the same rows agree. Sources
-    without words have a target of 0 and are never taken.
+    point order with NULL last. Reruns over the same files agree, and over the
+    same rows in other files if no two are equal in key, source and text.
+    Sources without words have a target of 0 and are never taken. ``docs`` must
+    be read from files.
     """
     spark = docs.sparkSession
-    sizes = written(docs.select(F.col(key).alias("id"), F.col(source).alias("source"), count_words(F.col(text)).alias("size")), "sizes")
+    repeated = repeats(docs, key, [source, text])
+    sizes = with_tie(docs, key, [source, text], repeated).select(F.col(key).alias("id"), F.col(source).alias("source"), count_words(F.col(text)).alias("size"), "_tie")
+    sizes = written(sizes, "sizes")
     totals = sorted((r.source is None, r.source or "", r.n) for r in sizes.groupBy("source").agg(F.sum("size").alias("n")).collect())  # a number per source
     names = [None if null else name for null, name, _ in totals]
     targets = share_out([n for *_, n in totals], weights(names))
@@ -127,7 +133,7 @@ def plan_mix(docs: DataFrame, weights, key: str = "doc_id", source: str = "sourc
                                  "source string, shard int, start long, end long")  # a row per source and shard
     draws = (turns.join(F.broadcast(runs), "source").filter("nth >= start and nth < end").join(ends, ["source", "block", "round"], "left")
              .groupBy("source", "block").agg(F.sort_array(F.collect_list(F.struct("round", "shard", "until", "skipped", "extra"))).alias("draws")))  # at most MAX_REPEATS
-    return Mix(sizes, sources, written(draws, "draws"), seed)
+    return Mix(sizes, sources, written(draws, "draws"), repeated, seed)
 
 
 def mixed_sizes(mix: Mix) -> DataFrame:
@@ -136,9 +142,9 @@ def mixed_sizes(mix: Mix) -> DataFrame:
     return rows.select("id", "size", "source_size", "target", (F.col("size") * F.size("_draws")).alias("taken"))
 
 
-def mixed_documents(docs: DataFrame, mix: Mix, key: str = "doc_id", source: str = "source", shards: int = SHARDS) -> DataFrame:
+def mixed_documents(docs: DataFrame, mix: Mix, key: str = "doc_id", source: str = "source", text: str = "text", shards: int = SHARDS) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as it is taken, shard by shard in random order, with its columns as they are."""
     names = [F.col(f"_row.{c}") for c in docs.columns]
-    whole = docs.select(F.struct(*docs.columns).alias("_row"))
-    rows = mix.drawn(whole, F.col(f"_row.{key}"), F.col(f"_row.{source}")).select("_row", F.explode("_draws").alias("_draw"))
-    return (rows.repartition(shards, "_draw.shard").sortWithinPartitions("_draw.shard", F.xxhash64(f"_row.{key}", "_draw.round", F.lit(mix.seed))).select(*names))
+    whole = with_tie(docs, key, [source, text], mix.repeated).select(F.struct(*docs.columns).alias("_row"), "_tie")
+    rows = mix.drawn(whole, F.col(f"_row.{key}"), F.col(f"_row.{source}")).select("_row", "_tie", F.explode("_draws").alias("_draw"))
+    return (rows.repartition(shards, "_draw.shard").sortWithinPartitions("_draw.shard", F.xxhash64(f"_row.{key}", "_tie", "_draw.round", F.lit(mix.seed))).select(*names))

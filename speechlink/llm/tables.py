@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speechlink.session import run_path
+from speechlink.sources.tables import written
 
 BUCKETS = 1 << 18
 
@@ -44,6 +45,27 @@ def row_place() -> Column:
     return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
 
 
+def repeats(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Hashes of the keys, and of the keys with ``columns``, that more than one row has; for ``with_tie``."""
+    hashes = rows.select(F.explode(F.array(F.xxhash64(key), F.xxhash64(key, *columns))).alias("_hash"))
+    return written(hashes.groupBy("_hash").count().filter("count > 1").select("_hash"), "repeats")
+
+
+def with_tie(rows: DataFrame, key: str, columns: list[str], repeated: DataFrame) -> DataFrame:
+    """``rows`` with ``_tie``, a number that tells apart rows with the same key, NULL included; it is NULL where a key has one row.
+
+    Hashes skip NULLs, so a hash of key and tie is that of the key alone unless
+    the key repeats. The tie is a hash of ``columns``, which stays the same
+    when a table is written anew; only rows equal in these too are told apart
+    by their place, for which ``rows`` must be read from files.
+    """
+    whole = rows.withColumn("_key", F.xxhash64(key)).withColumn("_whole", F.xxhash64(key, *columns)).withColumn("_placed", F.xxhash64("_whole", row_place()))
+    for name in ("_key", "_whole"):
+        whole = whole.join(repeated.select(F.col("_hash").alias(name), F.lit(True).alias(f"{name}_repeats")), name, "left")
+    tie = F.when(F.col("_key_repeats"), F.when(F.col("_whole_repeats"), F.col("_placed")).otherwise(F.col("_whole")))
+    return whole.select(*rows.columns, tie.alias("_tie"))
+
+
 def _split(rows: DataFrame, keys: list[str], named: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows that may be among ``named``, rows that surely are not), told apart by key hashes.
 

@@ -58,3 +58,18 @@ def test_shards_hold_every_row_once(odd_docs, monkeypatch):
     places = lambda df: sorted((str(r.doc_id), r.shard, r.slot) for r in df.filter("doc_id between 1 and 29").collect())
     assert places(sharding.write_shards(odd_docs.repartition(5), 7)) == places(found)
     assert sharding.write_shards(odd_docs.limit(0), 7).count() == 0
+
+
+@pytest.fixture()
+def shared_ids(spark, scratch):
+    """Made-up rows: most lack an id or share one, and many of them are equal."""
+    rows = [(None if k % 3 else 7, f"s{k % 2}", f"{k if k % 5 else 0} " + "word " * 99) for k in range(3000)] + [(k, "s0", "one " * 100) for k in range(10, 400)]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(4).write.parquet(f"{scratch}/documents.parquet")
+    return spark.read.parquet(f"{scratch}/documents.parquet")
+
+
+def test_rows_that_share_an_id_are_drawn_one_by_one(shared_ids):
+    mix = mixing.plan_mix(shared_ids, weights)
+    by = mixing.mixed_sizes(mix).groupBy("target").sum("taken").collect()
+    assert len(by) == 2 and all(abs(r["sum(taken)"] - r.target) <= 100 for r in by)
+    assert mixing.mixed_documents(shared_ids, mix).count() == sum(r["sum(taken)"] for r in by) // 100
