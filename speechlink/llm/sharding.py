@@ -1,7 +1,8 @@
 """Shuffle a document table into shards of equal row counts, in two passes.
 
-The first pass scatters rows into buckets by a seeded hash of their key, so
-many that each fits in memory. The second shuffles each bucket by itself
+The first pass scatters rows into buckets by a seeded hash, so many that each
+fits in memory; rows that share a key, or are equal, are scattered like all
+others. The second shuffles each bucket by itself
 (Fisher-Yates) and writes it. Bucket after bucket gives one random order of
 all rows, which the shards cut into equal runs.
 """
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from speechlink.llm.tables import repeats, with_tie
 from speechlink.session import run_path
 
 BUCKET_BYTES = 32_000_000
@@ -25,15 +27,16 @@ def write_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
 
     Adds ``shard`` and ``slot``, the row's place in its shard counted from 0
     without gaps; columns of these names are replaced. Row counts of shards
-    differ by one at most. The same rows and seed give the same places, except
-    that rows equal in key and text may swap theirs. An empty table is
-    written as an empty table.
+    differ by one at most. The same files and seed give the same places; so do
+    the same rows in other files if no two are equal in key and text. ``docs``
+    must be read from files. An empty table is written as an empty table.
     """
     path = path or run_path(docs.sparkSession, "shards")
     rows = docs.drop("shard", "slot")
     total = rows.agg(F.sum(F.octet_length(text))).first()[0] or 0
     buckets = total // BUCKET_BYTES + 1
-    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(F.lit(seed), key), F.lit(buckets)))
+    rows = with_tie(rows, key, [text], repeats(rows, key, [text]))
+    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(F.lit(seed), key, "_tie"), F.lit(buckets))).drop("_tie")
     sizes = np.zeros(buckets, np.int64)
     for r in rows.groupBy("_bucket").count().collect():  # a number per bucket
         sizes[r["_bucket"]] = r["count"]

@@ -73,3 +73,11 @@ def test_rows_that_share_an_id_are_drawn_one_by_one(shared_ids):
     by = mixing.mixed_sizes(mix).groupBy("target").sum("taken").collect()
     assert len(by) == 2 and all(abs(r["sum(taken)"] - r.target) <= 100 for r in by)
     assert mixing.mixed_documents(shared_ids, mix).count() == sum(r["sum(taken)"] for r in by) // 100
+
+
+def test_rows_that_share_an_id_fill_no_bucket(shared_ids, monkeypatch):
+    monkeypatch.setattr(sharding, "BUCKET_BYTES", 100_000)
+    sizes = []  # rows of every bucket
+    monkeypatch.setattr(sharding.np, "cumsum", lambda x, cumsum=np.cumsum: sizes.append(x) or cumsum(x))
+    assert sharding.write_shards(shared_ids, 5).count() == shared_ids.count()
+    assert max(sizes[0]) < 1.5 * np.mean(sizes[0])
