@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speechlink.llm import exact_copies, language, mixing, packing, quality_grades, quality_rules, sharding, similar_texts, toxicity, url_filter
+from speechlink.llm import exact_copies, language, mixing, packing, quality_grades, quality_rules, repeated_passages, sharding, similar_texts, toxicity, url_filter
 from speechlink.sources.tables import table
 
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
@@ -96,6 +96,12 @@ def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "g.*", (F.col("g.tail_probability") >= 0.5).alias("selected"))
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that occur earlier: (doc_id, n_words, n_removed, kept_sha256)."""
+    found = repeated_passages.without_repeats(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which page addresses to crawl: (page_id, host, path, rule, verdict, score).
 
