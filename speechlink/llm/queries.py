@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speechlink.llm import exact_copies, language, mixing, packing, quality_grades, quality_rules, repeated_passages, sharding, similar_texts, toxicity, url_filter
+from speechlink.llm import collocations, exact_copies, language, mixing, packing, quality_grades, quality_rules, repeated_passages, sharding, similar_texts, toxicity, url_filter
 from speechlink.sources.tables import table
 
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
@@ -102,6 +102,11 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def collocated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of every language: (lang, rank, phrase, a, l, r, n, score)."""
+    return collocations.mine_collocations(table(spark, folder, "documents"))
+
+
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which page addresses to crawl: (page_id, host, path, rule, verdict, score).
 

@@ -4,7 +4,9 @@ import hashlib
 import random
 import re
 
-import pytest
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from speechlink.llm import repeated_passages
 from speechlink.llm.queries import documents_without_repeats
@@ -33,9 +35,7 @@ def stored(spark, scratch, rows, columns="doc_id long, text string"):
     return spark.read.parquet(f"{scratch}/docs")
 
 
-@pytest.mark.parametrize("flush", [50, 1_000_000])
-def test_equals_plain_python_on_few_words(spark, scratch, monkeypatch, flush):
-    monkeypatch.setattr(repeated_passages, "FLUSH", flush)
+def test_equals_plain_python_on_few_words(spark, scratch, monkeypatch):
     monkeypatch.setattr(repeated_passages, "PART_BYTES", 700)
     rng = random.Random(1)
     passages = [" ".join(rng.choice("aébcd") for _ in range(rng.randrange(5, 40))) for _ in range(12)]
@@ -62,9 +62,26 @@ def test_whole_table_equals_plain_python(spark, data_root):
     assert sum(gone for _, gone, _ in found.values()) > 1000
 
 
-def test_least_ahead():
-    import numpy as np
+def covered(batch, parts):
+    """The repeated words of a batch as {(row, place)}, without Spark."""
+    sent = pa.Table.from_batches(repeated_passages._seeded(parts, 8)(iter([batch.slice(0, 30), batch.slice(30)])))
+    tables = [repeated_passages._joined(8)(sent.filter(pc.equal(sent["part"], k))).to_pylist() for k in set(sent["part"].to_pylist())]
+    return {(r["row"], at) for t in tables for r in t for at in range(r["start"], r["end"])}
+
+
+def test_many_flushes_and_parts_change_nothing(monkeypatch):
+    rng = random.Random(2)
+    texts = [" ".join(rng.choice("ab") for _ in range(rng.randrange(60))) for _ in range(80)]
+    numbers = pa.array(rng.sample(range(80), 80), pa.int64())
+    batch = pa.record_batch([numbers, pa.array([1] * 80, pa.int64()), numbers, pa.array(texts)], ["key", "file", "row", "text"])
+    whole = covered(batch, 1)
+    assert len(whole) > 500
+    monkeypatch.setattr(repeated_passages, "FLUSH", 100)
+    monkeypatch.setattr("speechlink.llm.words.slices.__defaults__", (200,))
+    assert covered(batch, 1) == covered(batch, 7) == whole
 
+
+def test_least_ahead():
     values = np.random.default_rng(0).integers(0, 99, 50)
     for width in range(1, 20):
         assert least_ahead(values, width).tolist() == [min(values[k:k + width]) for k in range(50 - width + 1)]
