@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from speechlink.llm.words import mix, slices, word_hashes, word_starts
+from speechlink.llm.words import frugal, mix, slices, word_hashes, word_starts
 from speechlink.sources.tables import written
 
 LONGEST = 3  # words in a phrase
@@ -198,11 +198,11 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", le
     """(vocabulary, phrases): (code, lang, word, n) of every word, and (words, n) of what occurs at least ``least`` times, words as codes; single words are phrases too."""
     rows = docs.select(F.coalesce(lang, F.lit(UNKNOWN)).alias("lang"), F.col(text).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    vocabulary = rows.mapInArrow(_vocabulary, "code long, lang string, word string, n long").groupBy("code", "lang", "word").agg(F.sum("n").alias("n"))
+    vocabulary = rows.mapInArrow(frugal(_vocabulary), "code long, lang string, word string, n long").groupBy("code", "lang", "word").agg(F.sum("n").alias("n"))
     vocabulary = written(vocabulary, "vocabulary")
     frequent = np.array([r.code for r in vocabulary.filter(F.col("n") > FREQUENT).select("code").collect()], np.int64).view(np.uint64)
-    sent = rows.mapInArrow(_routed(rows.sparkSession.sparkContext.broadcast(frequent), total // PART_BYTES + 1), "part int, words binary, places binary, shortest binary, counts binary")
-    phrases = sent.groupBy("part").applyInArrow(_counted(least), "words array<long>, n long")
+    sent = rows.mapInArrow(frugal(_routed(rows.sparkSession.sparkContext.broadcast(frequent), total // PART_BYTES + 1)), "part int, words binary, places binary, shortest binary, counts binary")
+    phrases = sent.groupBy("part").applyInArrow(frugal(_counted(least)), "words array<long>, n long")
     return vocabulary, written(phrases.union(vocabulary.filter(F.col("n") >= least).select(F.array("code"), "n")), "phrases")
 
 

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from speechlink.llm.words import slices, word_hashes, word_starts
+from speechlink.llm.words import frugal, slices, word_hashes, word_starts
 from speechlink.sources.tables import written
 
 CAPACITY = 4096
@@ -212,7 +212,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", te
     rows = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text"))
     schema = f"_id {rows.schema['_id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long, task int, nth long" + ", ids array<int>" * keep_ids
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    pieces = written(rows.mapInArrow(_cut(definition, capacity, keep_ids), schema), "pieces")
+    pieces = written(rows.mapInArrow(frugal(_cut(definition, capacity, keep_ids)), schema), "pieces")
 
     counts = pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n"))
     before = F.coalesce(F.sum("n").over(Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

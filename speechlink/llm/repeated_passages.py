@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speechlink.llm.words import row_sums, slices, window_hashes, word_hashes, word_starts
+from speechlink.llm.words import frugal, row_sums, slices, window_hashes, word_hashes, word_starts
 
 SPAN = 20
 SEED = 5
@@ -169,8 +169,8 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", spa
     """
     rows = _rows(docs, key, text)
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    sent = rows.drop("_id").mapInArrow(_seeded(total // PART_BYTES + 1, span), "part int, heads binary, checks binary, repeats binary")
-    return sent.groupBy("part").applyInArrow(_joined(span), "file long, row long, start int, end int")
+    sent = rows.drop("_id").mapInArrow(frugal(_seeded(total // PART_BYTES + 1, span)), "part int, heads binary, checks binary, repeats binary")
+    return sent.groupBy("part").applyInArrow(frugal(_joined(span)), "file long, row long, start int, end int")
 
 
 def cut_words(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from speechlink.llm.components import connected_components
 from speechlink.llm.tables import Scratch
-from speechlink.llm.words import mix, slices, window_hashes, word_hashes, word_starts
+from speechlink.llm.words import frugal, mix, slices, window_hashes, word_hashes, word_starts
 from speechlink.sources.tables import written
 
 WIDTH = 5
@@ -124,8 +124,8 @@ def _frequent_keys(group: pa.Table) -> pa.Table:
 
 def frequent_shingles(texts: DataFrame, shards: int) -> np.ndarray:
     """Sorted keys of shingles in more than ``FREQUENT`` documents; of more than ``MAX_FREQUENT`` such, the most frequent."""
-    keys = (texts.mapInArrow(_count_parts(shards), "part int, held binary").groupBy("part")
-            .applyInArrow(_frequent_keys, "key long, documents long").orderBy(F.desc("documents"), "key").limit(MAX_FREQUENT))
+    keys = (texts.mapInArrow(frugal(_count_parts(shards)), "part int, held binary").groupBy("part")
+            .applyInArrow(frugal(_frequent_keys), "key long, documents long").orderBy(F.desc("documents"), "key").limit(MAX_FREQUENT))
     return np.sort(np.array([r.key for r in keys.collect()], np.int64))
 
 
@@ -228,7 +228,7 @@ def sets_of(texts: DataFrame, needed: DataFrame, scratch: Scratch) -> DataFrame:
     bitmap = np.zeros(BITMAP // 32, np.uint32)
     for r in words:
         bitmap[r.word] = r.bits
-    near = texts.mapInArrow(_needed_sets(texts.sparkSession.sparkContext.broadcast(bitmap)), "set long, tokens array<long>")
+    near = texts.mapInArrow(frugal(_needed_sets(texts.sparkSession.sparkContext.broadcast(bitmap))), "set long, tokens array<long>")
     return scratch.written(near.dropDuplicates(["set"]).join(needed, "set", "left_semi"), "sets")
 
 
@@ -294,7 +294,7 @@ def family_rest(family: DataFrame, linked: DataFrame, sets: DataFrame) -> DataFr
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     probes = rest.join(grid, "leader").select("leader", "set", F.lit(True).alias("probe"), cut("probes").alias("i"), every("rows").alias("j"))
     members = family.join(grid, "leader").select("leader", "set", F.lit(False).alias("probe"), cut("rows").alias("j"), every("probes").alias("i"))
-    return (probes.unionByName(members).join(sets, "set").groupBy("leader", "i", "j").applyInArrow(_family_links, "a long, b long"))
+    return (probes.unionByName(members).join(sets, "set").groupBy("leader", "i", "j").applyInArrow(frugal(_family_links), "a long, b long"))
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -311,12 +311,12 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     shards = total // SHARD_BYTES + 1
     frequent = context.broadcast(frequent_shingles(texts, shards))
 
-    described = written(rows.mapInArrow(_describe(frequent, shards), f"_id {rows.schema['_id'].dataType.simpleString()}, size long, set long, rare long, hot array<long>, signature array<long>"), "shingle_counts")
+    described = written(rows.mapInArrow(frugal(_describe(frequent, shards)), f"_id {rows.schema['_id'].dataType.simpleString()}, size long, set long, rare long, hot array<long>, signature array<long>"), "shingle_counts")
     hot = described.filter(F.size("hot") > 0).select("set", "rare", F.explode("hot").alias("token"))
     leaders = hot.groupBy("token").agg(F.min(F.struct("rare", "set"))["set"].alias("leader"))
     scratch = Scratch(docs.sparkSession)
     family = scratch.written(hot.join(leaders, "token").select("leader", "set").distinct(), "families")
-    lists = texts.mapInArrow(_index_parts(frequent, shards), "part int, held binary").groupBy("part").applyInArrow(_pairs, "a long, b long")
+    lists = texts.mapInArrow(frugal(_index_parts(frequent, shards)), "part int, held binary").groupBy("part").applyInArrow(frugal(_pairs), "a long, b long")
     pairs = scratch.written(lists.unionByName(family.filter("leader != set").select(F.col("leader").alias("a"), F.col("set").alias("b"))).distinct(), "pairs")
 
     near = near_pairs(pairs, described, scratch)

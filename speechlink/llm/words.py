@@ -8,7 +8,8 @@ bounded by the longest text and no text is ever cut.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,33 @@ _LOWER[65:91] += 32
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _give_back() -> None:
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # of the GNU C library
+        trim(0)
+
+
+def _then_give_back(batches: Iterator) -> Iterator:
+    yield from batches
+    _give_back()
+
+
+def frugal(run: Callable) -> Callable:
+    """``run``, a function for mapInArrow or applyInArrow, whose worker gives back free memory at its end.
+
+    Workers serve later stages too, and would otherwise keep what they once needed.
+    """
+
+    def wrapped(rows):
+        found = run(rows)
+        if not isinstance(found, pa.Table):
+            return _then_give_back(found)
+        _give_back()
+        return found
+
+    return wrapped
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over the whole range (the finaliser of splitmix64)."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
