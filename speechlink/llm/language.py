@@ -55,12 +55,14 @@ def _count(batches):
 def learn_profiles(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", sample: int = SAMPLE) -> dict[str, np.ndarray]:
     """The profile of every language of ``docs``, as n-gram codes by rank.
 
-    Learns from about ``sample`` texts per language, chosen by a hash of their
-    key, so reruns agree. Rows without text, letters or language teach nothing.
+    Learns from about ``sample`` texts per language, chosen by a hash of the
+    key and the row's place, so reruns agree and rows without a key, or equal
+    ones, are chosen one by one. Rows without text, letters or language teach nothing.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).filter("text is not null and lang is not null")
+    rows = rows.withColumn("at", F.monotonically_increasing_id())
     rates = rows.groupBy("lang").agg((F.lit(float(sample)) / F.count(F.lit(1))).alias("rate"))  # a row per language
-    chosen = rows.join(F.broadcast(rates), "lang").filter(F.pmod(F.xxhash64("key"), F.lit(1_000_003)) < F.col("rate") * 1_000_003)
+    chosen = rows.join(F.broadcast(rates), "lang").filter(F.pmod(F.xxhash64("key", "at"), F.lit(1_000_003)) < F.col("rate") * 1_000_003)
     counts = chosen.select("lang", "text").repartition(8).mapInPandas(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     top = counts.withColumn("rank", rank).filter(F.col("rank") <= PROFILE).toPandas()

@@ -15,16 +15,22 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from speechlink.llm.tables import repeats, with_tie
 from speechlink.llm.words import count_words
+from speechlink.session import run_path
 from speechlink.sources.tables import written
 
 MAX_REPEATS = 3
 BLOCK_WORDS = 100_000
 SHARDS = 16
+RUNS = 1024  # runs of blocks whose words are added up first
+CHOICE = 100  # documents before the target that are chosen anew to meet it
+PIECE_WORDS = 5_000_000  # words of a shard that are shuffled together
 
 
 def share_out(sizes: list[int], weights: list[float], repeats: int = MAX_REPEATS) -> list[float]:
@@ -68,7 +74,7 @@ class Mix:
         place = place.withColumn("_block", _block(key, F.col("blocks"), self.seed)).withColumn("_at", _at(key, self.seed))
         found = place.join(self.draws.select(F.col("source").alias("_source"), F.col("block").alias("_block"), "draws"), ["_source", "_block"], "left")
         at = F.col("_at")
-        chosen = lambda d: d["until"].isNull() | ((at <= d["until"]) & ~F.array_contains(d["skipped"], at)) | d["extra"].eqNullSafe(at)
+        chosen = lambda d: d["until"].isNull() | ((at <= d["until"]) & ~F.array_contains(d["skipped"], at)) | F.coalesce(F.array_contains(d["extra"], at), F.lit(False))
         taken = F.filter(F.coalesce("draws", F.array().cast(self.draws.schema["draws"].dataType)), chosen)
         return found.withColumn("_draws", taken).drop("_source", "_block", "_at", "blocks", "draws")
 
@@ -85,6 +91,53 @@ def _at(key: Column, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), key, "_tie")
 
 
+def _ordered_turns(blocks: DataFrame, seed: int) -> DataFrame:
+    """Every block once per round over its source, in random order: ``nth``, and what is ``left`` of the target when its turn comes.
+
+    Words are added up within ``RUNS`` runs of blocks per round and then over
+    the runs, so that no task needs all blocks of a source.
+    """
+    turns = blocks.withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(MAX_REPEATS - 1)))).withColumn("order", F.xxhash64("block", "round", F.lit(seed)))
+    turns = turns.withColumn("run", F.pmod(F.shiftrightunsigned("order", 40), F.lit(RUNS)))
+    runs, whole = turns.groupBy("source", "round", "run").agg(F.sum("words").alias("run_words"), F.count(F.lit(1)).alias("run_blocks")), Window.partitionBy("source", "round")
+    earlier = whole.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select("source", "round", "run", F.coalesce(F.sum("run_words").over(earlier), F.lit(0)).alias("words_before"),
+                       F.coalesce(F.sum("run_blocks").over(earlier), F.lit(0)).alias("blocks_before"), F.sum("run_blocks").over(whole).alias("all_blocks"))
+    inside = Window.partitionBy("source", "round", "run").orderBy("order", "block")
+    done = F.col("round") * F.col("source_size") + F.col("words_before") + F.sum("words").over(inside) - F.col("words")
+    nth = F.col("round") * F.col("all_blocks") + F.col("blocks_before") + F.row_number().over(inside) - 1
+    return turns.join(runs, ["source", "round", "run"]).select("source", "block", "round", "words", (F.col("target") - done).alias("left"), nth.alias("nth"))
+
+
+def nearest_subset(sizes: np.ndarray, target: int) -> list[int]:
+    """Indices of some sizes whose sum comes as near to ``target`` as any, looking no further once it is met."""
+    last = np.full(2 * target + 1, -1)  # the size that first made a sum possible
+    last[0] = len(sizes)
+    for k, size in enumerate(sizes.tolist()):
+        if last[target] >= 0:
+            break
+        if size < len(last):
+            last[np.flatnonzero((last[:len(last) - size] >= 0) & (last[size:] < 0)) + size] = k
+    sums = np.flatnonzero(last >= 0)
+    total, found = int(sums[np.abs(sums - target).argmin()]), []
+    while total:
+        found.append(int(last[total]))
+        total -= int(sizes[found[-1]])
+    return found
+
+
+def _last_documents(block: pa.Table) -> pa.Table:
+    """Which documents of a source's last block are taken: in random order up to ``until`` but for those ``skipped``, and ``extra`` ones that meet the target best."""
+    order = np.argsort(block["at"].to_numpy(), kind="stable")
+    at, size, left = block["at"].to_numpy()[order], block["size"].to_numpy()[order], block["left"][0].as_py()
+    fits = size <= left
+    first = max(0, int(np.searchsorted(np.cumsum(size * fits), left, "right")) - CHOICE)
+    extra = nearest_subset(size[first:], round(left - int((size * fits)[:first].sum())))
+    lists = [pa.array([at[:first][~fits[:first]].tolist()], pa.list_(pa.int64())), pa.array([at[first:][extra].tolist()], pa.list_(pa.int64()))]
+    return pa.table([*(block[c].slice(0, 1) for c in ("source", "block", "round")), pa.array([int(at[first - 1]) if first else -(1 << 63)]), *lists],
+                    ["source", "block", "round", "until", "skipped", "extra"])
+
+
 def plan_mix(docs: DataFrame, weights, key: str = "doc_id", source: str = "source", text: str = "text", shards: int = SHARDS, seed: int = 0) -> Mix:
     """Decide how often every document is taken and for which shard.
 
@@ -106,25 +159,11 @@ def plan_mix(docs: DataFrame, weights, key: str = "doc_id", source: str = "sourc
 
     rows = sizes.withColumn("source", _name(F.col("source"))).join(F.broadcast(sources), "source").withColumn("block", _block(F.col("id"), F.col("blocks"), seed))
     blocks = rows.groupBy("source", "block").agg(F.sum("size").alias("words"), F.first("source_size").alias("source_size"), F.first("target").alias("target"))
-    turns = blocks.withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(MAX_REPEATS - 1))))
-    order = Window.partitionBy("source", "round").orderBy(F.xxhash64("block", "round", F.lit(seed)), "block")
-    turns = (turns.withColumn("left", F.col("target") - F.col("round") * F.col("source_size") - F.sum("words").over(order) + F.col("words"))
-             .withColumn("nth", F.row_number().over(order)).filter("left > 0"))
-    turns = written(turns.withColumn("nth", F.row_number().over(Window.partitionBy("source").orderBy("round", "nth")) - 1), "turns")
-
-    # In the block where a target is met, single documents are taken: one after the other without those that are more than
-    # what is left, then the one whose size is nearest to the gap.
-    last = turns.filter("left < words").select("source", "block", "round", "left")
-    inside = Window.partitionBy("source", "block", "round")
-    fits = F.col("size") <= F.col("left")
-    rows = (rows.join(last, ["source", "block"]).withColumn("at", _at(F.col("id"), seed))
-            .withColumn("sofar", F.sum(F.when(fits, F.col("size"))).over(inside.orderBy("at", "id").rowsBetween(Window.unboundedPreceding, 0)))
-            .withColumn("first", fits & (F.col("sofar") <= F.col("left"))))
-    rows = rows.withColumn("gap", F.col("left") - F.coalesce(F.max(F.when(F.col("first"), F.col("sofar"))).over(inside), F.lit(0)))
-    miss = F.abs(F.col("size") - F.col("gap"))
-    ends = rows.groupBy("source", "block", "round").agg(
-        F.coalesce(F.max(F.when(F.col("first"), F.col("at"))), F.lit(-(1 << 63))).alias("until"), F.collect_list(F.when(~fits, F.col("at"))).alias("skipped"),
-        F.min(F.when(~F.col("first") & (miss < F.col("gap")), F.struct(miss.alias("miss"), "at")))["at"].alias("extra"))
+    turns = written(_ordered_turns(blocks, seed).filter("left > 0"), "turns")
+
+    last = turns.filter("left < words").select("source", "block", "round", "left")  # where a target is met, single documents are taken
+    ends = (rows.filter("size > 0").join(last, ["source", "block"]).select("source", "block", "round", "left", "size", _at(F.col("id"), seed).alias("at"))
+            .groupBy("source").applyInArrow(_last_documents, "source string, block long, round int, until long, skipped array<long>, extra array<long>"))
 
     quotas = {r.source: r.n for r in turns.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
     split = split_quotas(np.array(list(quotas.values()), np.int64), shards, np.random.default_rng(seed)) if quotas else np.zeros((shards, 0), np.int64)
@@ -142,9 +181,32 @@ def mixed_sizes(mix: Mix) -> DataFrame:
     return rows.select("id", "size", "source_size", "target", (F.col("size") * F.size("_draws")).alias("taken"))
 
 
-def mixed_documents(docs: DataFrame, mix: Mix, key: str = "doc_id", source: str = "source", text: str = "text", shards: int = SHARDS) -> DataFrame:
-    """The mix itself: every row of ``docs`` as often as it is taken, shard by shard in random order, with its columns as they are."""
-    names = [F.col(f"_row.{c}") for c in docs.columns]
+def drawn_rows(docs: DataFrame, mix: Mix, key: str = "doc_id", source: str = "source", text: str = "text", shards: int = SHARDS) -> DataFrame:
+    """The mix in its order: (_row, _tie, _draw), ``_row`` holding the columns of ``docs`` and ``_draw`` its shard.
+
+    A shard is cut at random into pieces of about ``PIECE_WORDS``, each
+    shuffled by itself, so tasks stay small however large the mix is.
+    """
     whole = with_tie(docs, key, [source, text], mix.repeated).select(F.struct(*docs.columns).alias("_row"), "_tie")
     rows = mix.drawn(whole, F.col(f"_row.{key}"), F.col(f"_row.{source}")).select("_row", "_tie", F.explode("_draws").alias("_draw"))
-    return (rows.repartition(shards, "_draw.shard").sortWithinPartitions("_draw.shard", F.xxhash64(f"_row.{key}", "_tie", "_draw.round", F.lit(mix.seed))).select(*names))
+    order = F.xxhash64(f"_row.{key}", "_tie", "_draw.round", F.lit(mix.seed))
+    pieces = int(mix.sources.agg(F.sum("target")).first()[0] or 0) // (shards * PIECE_WORDS) + 1
+    rows = rows.withColumn("_order", order).withColumn("_piece", F.pmod("_order", F.lit(pieces)))
+    return rows.repartition("_draw.shard", "_piece").sortWithinPartitions("_draw.shard", "_piece", "_order").select("_row", "_tie", "_draw")
+
+
+def mixed_documents(docs: DataFrame, mix: Mix, key: str = "doc_id", source: str = "source", text: str = "text", shards: int = SHARDS) -> DataFrame:
+    """The mix itself: every row of ``docs`` as often as it is taken, shard by shard in random order, with its columns as they are."""
+    return drawn_rows(docs, mix, key, source, text, shards).select(*[F.col(f"_row.{c}").alias(c) for c in docs.columns])
+
+
+def write_mix(docs: DataFrame, mix: Mix, key: str = "doc_id", source: str = "source", text: str = "text", shards: int = SHARDS) -> DataFrame:
+    """Write the mix as a table with a folder per shard; returns the sizes as ``mixed_sizes`` does, with the words that were written as ``taken``."""
+    columns = StructType([*docs.schema, StructField("_tie", LongType()), StructField("_shard", IntegerType())])
+    path = run_path(docs.sparkSession, "mix")
+    rows = drawn_rows(docs, mix, key, source, text, shards).select(*[F.col(f"_row.{c}").alias(c) for c in docs.columns], "_tie", F.col("_draw.shard").alias("_shard"))
+    rows.write.partitionBy("_shard").parquet(path)
+    copies = docs.sparkSession.read.schema(columns).parquet(path).groupBy(F.col(key).alias("_id"), F.col("_tie").alias("_copy")).agg(F.count(F.lit(1)).alias("copies"))
+    sizes = mix.sizes.withColumn("source", _name(F.col("source"))).join(F.broadcast(mix.sources), "source")
+    found = sizes.join(copies, F.col("id").eqNullSafe(F.col("_id")) & F.col("_tie").eqNullSafe(F.col("_copy")), "left")
+    return found.select("id", "size", "source_size", "target", (F.col("size") * F.coalesce("copies", F.lit(0))).alias("taken"))

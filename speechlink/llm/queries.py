@@ -42,7 +42,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document: (doc_id, held_out, lang_pred, score). A quarter of the documents, ``held_out``, teaches nothing."""
     docs = table(spark, folder, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     profiles = language.learn_profiles(docs.filter(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language.language_column(F.col("text"), profiles).alias("p"))
     return found.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score")
@@ -62,8 +62,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of every document a mix of all sources takes: (doc_id, size, source_size, target, taken), in words."""
-    return mixing.mixed_sizes(mixing.plan_mix(table(spark, folder, "documents"), source_weights)).withColumnRenamed("id", "doc_id")
+    """Write a mix of all sources, and tell how much it holds of every document: (doc_id, size, source_size, target, taken), in words."""
+    docs = table(spark, folder, "documents")
+    return mixing.write_mix(docs, mixing.plan_mix(docs, source_weights)).withColumnRenamed("id", "doc_id")
 
 
 def copied_documents(spark: SparkSession, folder: str) -> DataFrame:

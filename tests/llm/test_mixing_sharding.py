@@ -21,6 +21,16 @@ def test_quotas_are_split_exactly():
     assert (split.sum(0) == quotas).all() and np.ptp(split.sum(1)) <= 3
 
 
+def test_nearest_subset():
+    rng = np.random.default_rng(4)
+    for _ in range(200):
+        sizes, target = rng.integers(1, 40, rng.integers(0, 9)), int(rng.integers(0, 120))
+        sums = [int(sizes[[k >> j & 1 == 1 for j in range(len(sizes))]].sum()) for k in range(1 << len(sizes))]
+        found = mixing.nearest_subset(sizes, target)
+        assert len(set(found)) == len(found)
+        assert abs(int(sizes[found].sum()) - target) == min(abs(x - target) for x in sums)
+
+
 @pytest.mark.parametrize(("block", "off"), [(5000, 0.1), (100_000, 0.05)])
 def test_mix_meets_its_targets(spark, data_root, monkeypatch, block, off):
     monkeypatch.setattr(mixing, "BLOCK_WORDS", block)
@@ -36,6 +46,8 @@ def test_mix_meets_its_targets(spark, data_root, monkeypatch, block, off):
     assert rows.columns == docs.columns
     copies = rows.groupBy("doc_id").count().toPandas().set_index("doc_id")["count"]
     assert all(r.taken == r.words * copies.get(r.id, 0) for r in found.rename(columns={"size": "words"}).itertuples())
+    key = lambda df: sorted(map(tuple, df.select("id", "size", "source_size", "target", "taken").collect()))
+    assert key(mixing.write_mix(docs, mix)) == key(mixing.mixed_sizes(mix))
     again = mixing.mixed_sizes(mixing.plan_mix(docs.repartition(5), weights)).toPandas().set_index("id").taken
     assert again.sort_index().equals(found.set_index("id").taken.sort_index())
 
@@ -44,6 +56,7 @@ def test_mix_of_odd_rows(odd_docs):
     mix = mixing.plan_mix(odd_docs, weights)
     assert mixing.mixed_sizes(mix).count() == odd_docs.count()
     assert mixing.mixed_documents(odd_docs, mix).columns == odd_docs.columns
+    assert sorted(map(repr, mixing.write_mix(odd_docs, mix).collect())) == sorted(map(repr, mixing.mixed_sizes(mix).collect()))
     none = odd_docs.limit(0)
     assert mixing.mixed_sizes(mixing.plan_mix(none, weights)).collect() == []
 
