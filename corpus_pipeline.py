@@ -43,8 +43,8 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place every document in sequences of 4096 tokens."""
-    return packing.pack_documents(docs, tokenizer_file())
+    """Place every document in sequences of 4096 tokens, with the token ids of every piece."""
+    return packing.pack_documents(docs, tokenizer_file(), keep_ids=True)
 
 
 STAGES = [("language", known_languages), ("exact copies", without_copies), ("near copies", without_near_copies), ("mix", mixed), ("pack", packed)]
