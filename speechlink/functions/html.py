@@ -49,12 +49,9 @@ def all_matches(html: Column, pattern: str, group: int = 0) -> Column:
 
 
 def attr(tag: Column, name: str) -> Column:
-    """Value of attribute ``name`` in one tag (double or single quotes); NULL if absent."""
-    pat = r"(?is)(?<![\w-])" + name + r"""\s*=\s*(?:"([^"]*)"|'([^']*)')"""
-    return F.when(
-        tag.rlike(pat),
-        F.when(F.regexp_extract(tag, pat, 1) != "", F.regexp_extract(tag, pat, 1)).otherwise(F.regexp_extract(tag, pat, 2)),
-    )
+    """Value of attribute ``name`` in one tag, in quotes of either kind or none; NULL if absent."""
+    pat = r"(?is)(?<![\w-])" + name + r"""\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))"""
+    return F.when(tag.rlike(pat), F.concat(*[F.regexp_extract(tag, pat, k) for k in (1, 2, 3)]))
 
 
 def nonblank(c: Column) -> Column:
@@ -66,16 +63,16 @@ H1 = r"(?is)<h1\b[^>]*>(.*?)</h1>"
 TIME_TAG = r"(?is)<time\b[^>]*>"
 DATE_P = r"""(?is)<p\b[^>]*class\s*=\s*["']date["'][^>]*>(.*?)(?:</p>|<)"""
 PLACE_DIV = r"""(?is)<div\b[^>]*class\s*=\s*["']place["'][^>]*>(.*?)</div>"""
-IMG_TAG = r"(?is)<img\b[^>]*>"
+IMG_TAG = r"""(?is)<img\b(?:[^>"']++|"[^"]*"|'[^']*')*+>|<img\b[^>]*>"""  # a > inside quotes ends no tag
 TITLE_TAG = r"(?is)<title\b[^>]*>(.*?)</title>"
 META_DESC = r"""(?is)<meta\b[^>]*name\s*=\s*["']description["'][^>]*content\s*=\s*["']([^"']*)["']"""
 GALLERY_LINK = r"""(?is)<a\b[^>]*class\s*=\s*["']gallery["'][^>]*>(.*?)</a>"""
 GALLERY_HREF = r"""(?is)<a\b[^>]*class\s*=\s*["']gallery["'][^>]*href\s*=\s*["']([^"']*)["']"""
 TAGS_DIV = r"""(?is)<div\b[^>]*class\s*=\s*["']tags["'][^>]*>(.*?)</div>"""
-BOLD_SNIPPET = r"(?is)<(?:b|strong)\b[^>]*>((?:(?!</).)*(?=</)|[^<]*)"  # to the next closing tag, else to the next tag
+BOLD_SNIPPET = r"(?is)<(?:b|strong)\b[^>]*>(?=((?:(?!</).)*(?=</)|[^<]*))"  # to the next closing tag, else to the next tag; looks ahead, since snippets can overlap
 A_HREF = r"""(?is)<a\b[^>]*?\bhref\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"""
 ITEM_LINK = r"""(?is)<div\b[^>]*class\s*=\s*["']item["'][^>]*>\s*<a\b[^>]*?\bhref\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"""
-FIGURE_OR_IMG = r"(?is)<figure\b.*?</figure>|<img\b[^>]*>"
+FIGURE_OR_IMG = r"(?is)<figure\b.*?</figure>|" + IMG_TAG
 FIGCAPTION = r"(?is)<figcaption\b[^>]*>(.*?)</figcaption>"
 
 

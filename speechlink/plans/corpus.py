@@ -18,8 +18,9 @@ from speechlink.functions.geo import to_double, to_int
 from speechlink.functions.ids import norm_id
 from speechlink.functions.paths import normalize_image_path as norm_path_expr
 from speechlink.operators.gates import GateError, require_columns
+from speechlink.operators.near_spelling import nearest_spellings
 from speechlink.plans import sqltext as Q
-from speechlink.session import run_path
+from speechlink.session import path_exists, run_path, source_path
 from speechlink.sources.tables import ORDINAL, speech_rows, table
 
 # ---------------------------------------------------------------- ids
@@ -396,19 +397,27 @@ def gazetteer_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return g.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").select("key", F.col("latitude").alias("g_lat"), F.col("longitude").alias("g_lon"))
 
 
+def look_up_places(spark: SparkSession, keys: DataFrame, gazetteer: DataFrame, path: str) -> DataFrame:
+    """(key, g_lat, g_lon) of all places ever looked up; only ``keys`` that the cache at ``path`` lacks are looked up now, and those not found are kept with NULLs."""
+    fresh = keys.join(spark.read.parquet(path).select("key"), "key", "left_anti") if path_exists(spark, path) else keys
+    fresh.join(gazetteer, "key", "left").write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 def geocode_fill(spark: SparkSession, folder: str) -> DataFrame:
     """Fill missing machine coordinates from the gazetteer, looking each distinct location up once.
 
-    The places found are at most the gazetteer's, so they are sent to the
-    records, which never meet by place.
+    What was looked up is kept for later runs, places not found too. Those
+    found are at most the gazetteer's, so they are sent to the records, which
+    never meet by place.
     """
     rows = speech_rows(spark, folder).select(
         F.trim(F.col("id")).alias("id"), "corpus", "location", to_double(F.col("latitude")).alias("lat"),
         to_double(F.col("longitude")).alias("lon"), location_key(F.col("location")).alias("key"),
     )
     keys = rows.filter(F.col("key").isNotNull() & (F.col("lat").isNull() | F.col("lon").isNull())).select("key").distinct()
-    places = keys.join(gazetteer_lookup(spark, folder), "key")
-    out = rows.join(F.broadcast(places), "key", "left")
+    places = look_up_places(spark, keys, gazetteer_lookup(spark, folder), source_path(spark, "geocode_cache", folder))
+    out = rows.join(F.broadcast(places.filter("g_lat is not null")), "key", "left")
     given = F.col("lat").isNotNull() & F.col("lon").isNotNull()
     found = F.col("g_lat").isNotNull() & F.col("g_lon").isNotNull()
     return out.select(
@@ -419,6 +428,18 @@ def geocode_fill(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def places_by_spelling(spark: SparkSession, folder: str, spellings: DataFrame) -> DataFrame:
+    """(spelling, distance, n_nearest, place, latitude, longitude) of every distinct ``spelling``: the gazetteer place spelt most like it.
+
+    An ambiguous spelling, with several places equally near, gets no place.
+    """
+    gazetteer = gazetteer_lookup(spark, folder)
+    near = nearest_spellings(spellings, gazetteer.withColumnRenamed("key", "name"))
+    near = near.withColumn("place", F.when(F.col("n_nearest") == 1, F.col("name"))).join(F.broadcast(gazetteer), F.col("place") == F.col("key"), "left")
+    found = spellings.select("spelling").distinct().join(near, "spelling", "left")
+    return found.select("spelling", "distance", F.coalesce("n_nearest", F.lit(0)).alias("n_nearest"), "place", F.col("g_lat").alias("latitude"), F.col("g_lon").alias("longitude"))
+
+
 # ---------------------------------------------------------------- corpus table
 
 REQUIRED_RECORD_COLUMNS = ["id", "corpus", "title", "full_text", "stored_image_filepaths"]

@@ -18,7 +18,7 @@ from speechlink.functions.text import clean_lines, word_count
 from speechlink.operators.ranking import dense_position, first_per_group
 from speechlink.plans import sqltext as Q
 from speechlink.session import path_exists, source_path
-from speechlink.sources.tables import speech_rows, table
+from speechlink.sources.tables import speech_rows, table, written
 
 
 def valid_article(df: DataFrame) -> Column:
@@ -166,26 +166,22 @@ def index_of_parsed(parsed: DataFrame) -> DataFrame:
     return first.select("corpus", "id", "url", "page_num", "position")
 
 
-def append_index(spark: SparkSession, index: DataFrame, path: str) -> int:
-    """Append ids not yet in the index table at ``path``; returns the number added (rerun adds 0)."""
-    if path_exists(spark, path):
-        existing = spark.read.parquet(path).select("corpus", "id")
-        fresh = index.join(existing, ["corpus", "id"], "left_anti")
-    else:
-        fresh = index
-    fresh = fresh.cache()
-    n = fresh.count()
-    if n:
-        fresh.write.mode("append").parquet(path)
-    fresh.unpersist()
-    return n
+def update_listing_index(spark: SparkSession, listing: DataFrame, base: str) -> DataFrame:
+    """Add listing fetches to the parsed pages kept under ``base`` and write the index of all of them anew.
+
+    Only fetches not seen before are parsed and stored. The index follows from
+    the stored pages, so an id that turns up on an earlier page later moves
+    there, and pages in any order give one result.
+    """
+    path = f"{base}/pages"
+    fresh = listing.join(spark.read.parquet(path).select("listing_id"), "listing_id", "left_anti") if path_exists(spark, path) else listing
+    parse_listing(fresh).write.mode("append").parquet(path)
+    return written(index_of_parsed(spark.read.parquet(path)), "listing_index_versions")
 
 
 def listing_index_build(spark: SparkSession, folder: str) -> DataFrame:
     """Speech-id index of the archive listing pages, written as a table."""
-    path = source_path(spark, "listing_index", folder)
-    append_index(spark, index_of(table(spark, folder, "listing_pages")), path)
-    return spark.read.parquet(path)
+    return update_listing_index(spark, table(spark, folder, "listing_pages"), source_path(spark, "listing_index", folder))
 
 
 PAGE_INDEX_HOSTS = {"s1_en": "www.state-portal.example", "s1_ru": "ru.www.state-portal.example"}
@@ -230,7 +226,7 @@ def article_field_columns(with_title: bool = True) -> list[Column]:
         id_from_url(F.col("url")).alias("speech_id"), *title,
         F.when(dt.isNotNull(), date_from_dt).otherwise(parse_long_date(p_date).date_value).alias("pub_date"),
         F.nullif(F.regexp_extract(dt, r"T(\d{2}:\d{2})", 1), F.lit("")).alias("pub_time"),
-        F.trim(H.first_group(html, H.PLACE_DIV)).alias("place"),
+        H.text_of(H.first_group(html, H.PLACE_DIV)).alias("place"),
         H.n_images(html).alias("n_images"),
     ]
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from speechlink.plans.pages import append_index, index_of
+from speechlink.plans.pages import index_of, update_listing_index
 from speechlink.sources.manifest import update_manifest
 from speechlink.sources.tables import table
 from speechlink.streaming.listing_index import listing_index_stream, run_listing_index_stream
@@ -26,12 +26,17 @@ def test_manifest_rerun_and_growth(spark, scratch):
 
 
 def test_listing_index_rerun_adds_nothing(spark, sf001, scratch):
-    idx = index_of(table(spark, sf001, "listing_pages"))
-    path = f"{scratch}/index"
-    n1 = append_index(spark, idx, path)
-    n2 = append_index(spark, idx, path)
-    assert n1 > 0 and n2 == 0
-    assert spark.read.parquet(path).groupBy("corpus", "id").count().filter("count > 1").count() == 0
+    pages = table(spark, sf001, "listing_pages")
+    first = update_listing_index(spark, pages, scratch).collect()
+    assert first and sorted(update_listing_index(spark, pages, scratch).collect()) == sorted(first)
+    assert spark.read.parquet(f"{scratch}/pages").count() == pages.count()
+    assert len({(r.corpus, r.id) for r in first}) == len(first)
+
+
+def test_listing_pages_in_any_order_give_one_index(spark, sf001, scratch):
+    pages = table(spark, sf001, "listing_pages")
+    update_listing_index(spark, pages.filter("page_num % 2 = 0"), scratch)
+    assert sorted(update_listing_index(spark, pages, scratch).collect()) == sorted(index_of(pages).collect())
 
 
 def _split_files(spark, sf001, name, folder, order_col, parts=3):
