@@ -16,10 +16,17 @@ from speechlink.llm.tables import row_place, rows_outside
 from speechlink.sources.tables import table, written
 
 MIN_LANGUAGE_SCORE = 0.25  # below this a text is near no known language
+BATCH = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers ``BATCH`` at a time: whole documents are long, and the buffers of larger batches stay with the executors."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH)
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts without letters and texts that are near no language."""
+    small_batches(spark)
     found = language.language_column(F.col("text"), language.learn_profiles(docs))
     return docs.filter(found["score"] >= MIN_LANGUAGE_SCORE)
 
@@ -31,6 +38,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row of every group of near copies: the one with the least id, or of several such the first by file and row. A NULL id comes last."""
+    small_batches(spark)
     rows = docs.withColumn("_place", row_place())
     named = rows.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_place"))
     dropped = written(similar_texts.similar_groups(named, "_key").filter("_key != component_id").select("_key._place"), "near_copies")
@@ -39,11 +47,13 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take documents of every source up to its target; some are repeated, others left out."""
+    small_batches(spark)
     return mixing.mixed_documents(docs, mixing.plan_mix(docs, source_weights))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Place every document in sequences of 4096 tokens, with the token ids of every piece."""
+    small_batches(spark)
     return packing.pack_documents(docs, tokenizer_file(), keep_ids=True)
 
 
