@@ -53,8 +53,8 @@ def run_log(spark: SparkSession, folder: str) -> DataFrame:
     """Append this run's parameters and output row counts to the run-log table; returns the log."""
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     n_speeches = best_row_per_speech(spark, folder).count()
-    n_doc = doc_topic_rows(spark, folder).agg(F.coalesce(F.sum(F.size("probs")), F.lit(0))).first()[0]
-    n_img = image_prob_rows(spark, folder).agg(F.coalesce(F.sum(F.size("probs")), F.lit(0))).first()[0]
+    n_doc = doc_topic_rows(spark, folder).agg(F.coalesce(F.sum("k"), F.lit(0))).first()[0]  # a probability per topic: none need be computed
+    n_img = image_prob_rows(spark, folder).agg(F.coalesce(F.sum(F.size("topic_ids")), F.lit(0))).first()[0]
     rec = spark.createDataFrame(
         [(started, json.dumps(run_params(), sort_keys=True), int(n_speeches), int(n_doc), int(n_img))],
         "run_at timestamp, params string, n_speeches bigint, n_doc_topic bigint, n_image_topic bigint")
