@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
@@ -22,6 +22,13 @@ from speechlink.session import run_path
 BUCKET_BYTES = 32_000_000
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    """About how much memory a row takes, whatever its columns are."""
+    flat = lambda kind: kind.split("(")[0] in ("string", "binary", "varchar", "char")
+    size = lambda name, kind: F.octet_length(name) if flat(kind) else F.octet_length(F.to_json(F.struct(name))) if kind.startswith(("array", "struct", "map")) else F.lit(8)
+    return sum((F.coalesce(size(name, kind), F.lit(0)) for name, kind in rows.dtypes), F.lit(16))
+
+
 def write_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text", seed: int = 0, path: str | None = None) -> DataFrame:
     """Write ``docs`` to a new table at ``path``, partitioned by ``shard``, and return that table.
 
@@ -33,7 +40,7 @@ def write_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
     """
     path = path or run_path(docs.sparkSession, "shards")
     rows = docs.drop("shard", "slot")
-    total = rows.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    total = rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0
     buckets = total // BUCKET_BYTES + 1
     rows = with_tie(rows, key, [text], repeats(rows, key, [text]))
     rows = rows.withColumn("_bucket", F.pmod(F.xxhash64(F.lit(seed), key, "_tie"), F.lit(buckets))).drop("_tie")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speechlink.llm.hashed_text import SAMPLE, Rows, descend, features, labelled_sample, sigmoid
+from speechlink.llm.words import mix
 
 FOLDS = 3
 
@@ -44,9 +45,10 @@ def _fit(rows: Rows, earlier: np.ndarray, labels: np.ndarray) -> tuple[np.ndarra
 
 
 def fit_chain(rows: Rows, labels: np.ndarray, categories: list[str], folds: int = FOLDS) -> Chain:
-    """Train the chain; ``labels`` has a column of 0 and 1 per category."""
+    """Train the chain; ``labels`` has a column of 0 and 1 per category. Equal texts share a fold, so no probability comes from a model that has seen the text."""
     n = len(labels)
-    fold, earlier, weights, links = np.arange(n) % folds, np.ones((n, 1)), [], []
+    digest = np.diff(np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(rows.columns.astype(np.uint64) + np.uint64(1)))])[rows.bounds])
+    fold, earlier, weights, links = (mix(digest) % np.uint64(folds)).astype(np.int64), np.ones((n, 1)), [], []
     for k in range(len(categories)):
         own = labels[:, k]
         model = _fit(rows, earlier, own)

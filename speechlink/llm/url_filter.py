@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE = 20_000  # labelled addresses the trees are trained on, at most
-SUFFIXES = 1000  # endings with a rate of their own
 PRIOR = 20  # labelled addresses an ending needs to outweigh the overall rate
 MIN_LEAF = 50  # labelled addresses behind every decision of a tree
 FEATURES = ["length", "host_length", "depth", "dots", "digits", "entropy", "parameters", "suffix_rate"]
@@ -64,7 +63,7 @@ def with_features(urls: DataFrame, url: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The trees, the rate of blocked addresses per ending (at most ``SUFFIXES`` rows) and over all."""
+    """The trees, the rate of blocked addresses per ending (of at most ``SAMPLE`` addresses) and over all."""
 
     trees: GBTClassificationModel | None
     rates: DataFrame
@@ -86,8 +85,7 @@ def learn_urls(labelled: DataFrame, url: str = "url", label: str = "blocked", sa
     rows = with_features(rows.orderBy(F.xxhash64("url"), "url", "label").limit(sample), "url").select("suffix", "label", *FEATURES[:-1]).cache()
     n, blocked = rows.agg(F.count("label"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     rate = blocked / n if n else 0.0
-    rates = (rows.groupBy("suffix").agg(F.count("label").alias("n"), ((F.sum("label") + PRIOR * rate) / (F.count("label") + PRIOR)).alias("suffix_rate"))
-             .orderBy(F.desc("n"), "suffix").limit(SUFFIXES).select("suffix", "suffix_rate"))
+    rates = rows.groupBy("suffix").agg(((F.sum("label") + PRIOR * rate) / (F.count("label") + PRIOR)).alias("suffix_rate"))
     rates = labelled.sparkSession.createDataFrame([tuple(r) for r in rates.collect()], "suffix string, suffix_rate double")
     model = GBTClassifier(maxIter=trees, maxDepth=4, minInstancesPerNode=MIN_LEAF, seed=1).fit(_assembled(rows, rates, rate)) if 0 < blocked < n else None
     rows.unpersist()

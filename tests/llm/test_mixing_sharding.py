@@ -94,3 +94,12 @@ def test_rows_that_share_an_id_fill_no_bucket(shared_ids, monkeypatch):
     monkeypatch.setattr(sharding.np, "cumsum", lambda x, cumsum=np.cumsum: sizes.append(x) or cumsum(x))
     assert sharding.write_shards(shared_ids, 5).count() == shared_ids.count()
     assert max(sizes[0]) < 1.5 * np.mean(sizes[0])
+
+
+def test_buckets_count_whole_rows(spark, scratch, monkeypatch):
+    """Rows without text still have a size."""
+    monkeypatch.setattr(sharding, "BUCKET_BYTES", 10_000)
+    spark.range(300).selectExpr("id as doc_id", "cast(null as string) as text", "repeat('x', 1000) as note", "array(id) as tags").write.parquet(f"{scratch}/docs")
+    rows = spark.read.parquet(f"{scratch}/docs")
+    assert rows.agg(sharding.F.sum(sharding._row_bytes(rows))).first()[0] > 300_000
+    assert sharding.write_shards(rows, 3).groupBy("shard").count().toPandas()["count"].tolist() == [100] * 3
