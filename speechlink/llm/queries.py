@@ -49,8 +49,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of near copies: (doc_id, n_shingles, component_id)."""
-    return similar_texts.similar_groups(table(spark, folder, "documents"))
+    """Groups of near copies: (doc_id, n_shingles, component_id, n_links)."""
+    return similar_texts.similar_groups(table(spark, folder, "documents"), count_links=True)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,9 +12,12 @@ relations keep the work near the size of the input:
   skipped.
 * Sets that consist mostly of frequent shingles, such as a large group of near
   copies, form families. Each family has a leader, and its members are
-  compared with the leader first. Those that link to it share its answers, so
-  no two of them are ever compared; only the others are compared with the
-  family, in blocks of bounded size.
+  compared with the leader first. Those that link to it are one group, so no
+  two of them are compared to find it; only the others are compared with the
+  family, in blocks of bounded size, of which those that can't link are
+  skipped.
+* The number of a document's links follows from its distance to the centre of
+  its group wherever that decides; only sets farther out are compared.
 
 Only a table of the most frequent shingles (at most ``MAX_FREQUENT`` rows) and
 a bitmap of fixed size are sent to all tasks. Neither changes the result: both
@@ -27,10 +30,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speechlink.llm.components import connected_components
+from speechlink.llm.set_blocks import count_partners, family_links
 from speechlink.llm.tables import Scratch
 from speechlink.llm.words import frugal, mix, slices, window_hashes, word_hashes, word_starts
 from speechlink.sources.tables import written
@@ -41,7 +45,6 @@ FREQUENT = 50  # a shingle found in more documents counts as frequent
 MAX_FREQUENT = 1_000_000
 BITMAP = 1 << 23
 SIGNATURE = 1024  # bits
-BLOCK = 256  # sets of a family that are compared at once
 FLUSH = 1_000_000  # shingles gathered before they are handed to the shuffle
 
 ENTRY = np.dtype([("token", "<u8"), ("set", "<i8"), ("size", "<i4"), ("place", "<i4")])
@@ -232,77 +235,56 @@ def sets_of(texts: DataFrame, needed: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.written(near.dropDuplicates(["set"]).join(needed, "set", "left_semi"), "sets")
 
 
+def set_figures() -> list[Column]:
+    """What is known of a set from all documents that have it."""
+    return [F.first("size").alias("size"), F.count(F.lit(1)).alias("copies"), F.first(F.size("hot") > 0).alias("hot")]
+
+
 def near_pairs(pairs: DataFrame, described: DataFrame, scratch: Scratch) -> DataFrame:
     """The pairs (a, b) whose signatures allow a Jaccard similarity of 0.8, with their sizes; similar sets differ in at most a ninth of their sizes' sum."""
     named = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    marks = scratch.written(described.select("set", "size", "signature").join(named, "set", "left_semi").dropDuplicates(["set"]), "signatures")
-    a, b = (marks.select(F.col("set").alias(k), F.col("size").alias(f"{k}_size"), F.col("signature").alias(f"{k}_bits")) for k in "ab")
+    marks = described.join(named, "set", "left_semi").groupBy("set").agg(*set_figures(), F.first("signature").alias("bits"))
+    marks = scratch.written(marks, "signatures")
+    a, b = (marks.select(F.col("set").alias(k), *(F.col(c).alias(f"{k}_{c}") for c in ("size", "copies", "hot", "bits"))) for k in "ab")
     differ = F.aggregate(F.zip_with("a_bits", "b_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-    near = pairs.join(a, "a").join(b, "b").filter(9 * differ <= F.col("a_size") + F.col("b_size")).select("a", "b", "a_size", "b_size")
+    near = pairs.join(a, "a").join(b, "b").filter(9 * differ <= F.col("a_size") + F.col("b_size")).drop("a_bits", "b_bits")
     near = scratch.written(near, "near_pairs")
     scratch.remove("signatures")
     return near
 
 
 def similar(near: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose sets have a Jaccard similarity of 0.8 or more."""
+    """The pairs (a, b) whose sets have a Jaccard similarity of 0.8 or more, and in how many shingles they ``differ``."""
     a, b = (sets.select(F.col("set").alias(k), F.col("tokens").alias(f"{k}_tokens")) for k in "ab")
-    shared = F.size(F.array_intersect("a_tokens", "b_tokens"))
-    return near.join(a, "a").join(b, "b").filter(9 * shared >= 4 * (F.col("a_size") + F.col("b_size"))).select("a", "b")
-
-
-def block_links(probes: list[tuple[int, np.ndarray]], members: list[tuple[int, np.ndarray]]) -> list[tuple[int, int]]:
-    """Links between probes and members that join what is not yet joined by an earlier link of the block."""
-    root = {k: k for k, _ in probes} | {k: k for k, _ in members}
-
-    def top(k):
-        while root[k] != k:
-            root[k] = root[root[k]]
-            k = root[k]
-        return k
-
-    sizes = np.array([len(t) for _, t in members])
-    tokens = np.concatenate([t for _, t in members])
-    owner = np.repeat(np.arange(len(members)), sizes)
-    links = []
-    for key, probe in probes:
-        at = np.minimum(np.searchsorted(probe, tokens), len(probe) - 1)
-        shared = np.bincount(owner[probe[at] == tokens], minlength=len(members))
-        for k in np.flatnonzero(9 * shared >= 4 * (sizes + len(probe))).tolist():
-            if (a := top(key)) != (b := top(members[k][0])):
-                root[a] = b
-                links.append((key, members[k][0]))
-    return links
-
-
-def _family_links(group: pa.Table) -> pa.Table:
-    rows = [(r["set"], r["probe"], np.array(r["tokens"], np.int64)) for r in group.select(["set", "probe", "tokens"]).to_pylist()]
-    probes, members = ([(k, np.sort(t)) for k, p, t in rows if p is kind] for kind in (True, False))
-    links = block_links(probes, members) if probes and members else []
-    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+    both = F.col("a_size") + F.col("b_size")
+    differ = both - 2 * F.size(F.array_intersect("a_tokens", "b_tokens"))
+    return near.join(a, "a").join(b, "b").withColumn("differ", differ).filter(9 * F.col("differ") <= both).drop("a_tokens", "b_tokens")
 
 
-def family_rest(family: DataFrame, linked: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links of the family members that do not link to their leader, found block by block.
+def linked_documents(links: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """(set, partners): the number of documents with another set that each set links with.
 
-    ``family``: (leader, set); ``linked``: those of its rows that link.
+    A link is listed in ``links`` unless both its sets have frequent shingles
+    among their first; partners of that kind are counted within the component.
     """
-    rest = family.join(linked, ["leader", "set"], "left_anti")
-    blocks = lambda rows, name: rows.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias(name))
-    grid = blocks(family, "rows").join(blocks(rest, "probes"), "leader")
-    cut = lambda n: F.pmod(F.xxhash64("set"), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    probes = rest.join(grid, "leader").select("leader", "set", F.lit(True).alias("probe"), cut("probes").alias("i"), every("rows").alias("j"))
-    members = family.join(grid, "leader").select("leader", "set", F.lit(False).alias("probe"), cut("rows").alias("j"), every("probes").alias("i"))
-    return (probes.unionByName(members).join(sets, "set").groupBy("leader", "i", "j").applyInArrow(frugal(_family_links), "a long, b long"))
+    side = lambda a, b: F.struct(F.col(a).alias("set"), F.col(b).alias("other"), F.col(f"{b}_copies").alias("partners"))
+    sides = links.select("differ", (F.col("a_hot") & F.col("b_hot")).alias("hot"), F.explode(F.array(side("a", "b"), side("b", "a"))).alias("side")).select("differ", "hot", "side.*")
+    listed = sides.filter("not hot").groupBy("set").agg(F.sum("partners").alias("partners"))
+    rows = nodes.filter("hot and component is not null").select("component", "set", "size", "copies")
+    near = sides.filter("hot")
+    busiest = (near.groupBy("set").agg(F.count(F.lit(1)).alias("n")).join(rows, "set").groupBy("component").agg(F.max(F.struct("n", "set"))["set"].alias("other")).select("other"))
+    centres = near.join(busiest, "other").select("set", "differ").unionByName(busiest.select(F.col("other").alias("set"), F.lit(0).cast("long").alias("differ")))
+    return listed.unionByName(count_partners(rows, centres, sets)).groupBy("set").agg(F.sum("partners").alias("partners"))
 
 
-def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", count_links: bool = False) -> DataFrame:
     """(key, n_shingles, component_id) of every row: the size of its set and the least key its links reach.
 
-    A text without words, NULL included, has an empty set and links with
-    nothing; its component is its own key. Rows that repeat are copies of one
-    set. Other columns of ``docs`` are not read. An empty table gives no rows.
+    With ``count_links`` also ``n_links``, the number of other rows it links
+    with, copies included. A text without words, NULL included, has an empty
+    set and links with nothing; its component is its own key. Rows that repeat
+    are copies of one set. Other columns of ``docs`` are not read. An empty
+    table gives no rows.
     """
     context = docs.sparkSession.sparkContext
     rows = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text"))
@@ -312,23 +294,31 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     frequent = context.broadcast(frequent_shingles(texts, shards))
 
     described = written(rows.mapInArrow(frugal(_describe(frequent, shards)), f"_id {rows.schema['_id'].dataType.simpleString()}, size long, set long, rare long, hot array<long>, signature array<long>"), "shingle_counts")
-    hot = described.filter(F.size("hot") > 0).select("set", "rare", F.explode("hot").alias("token"))
+    hot = described.filter(F.size("hot") > 0).select("set", "size", "rare", F.explode("hot").alias("token"))
     leaders = hot.groupBy("token").agg(F.min(F.struct("rare", "set"))["set"].alias("leader"))
     scratch = Scratch(docs.sparkSession)
-    family = scratch.written(hot.join(leaders, "token").select("leader", "set").distinct(), "families")
+    family = scratch.written(hot.join(leaders, "token").select("leader", "set", "size", "rare").distinct(), "families")
     lists = texts.mapInArrow(frugal(_index_parts(frequent, shards)), "part int, held binary").groupBy("part").applyInArrow(frugal(_pairs), "a long, b long")
-    pairs = scratch.written(lists.unionByName(family.filter("leader != set").select(F.col("leader").alias("a"), F.col("set").alias("b"))).distinct(), "pairs")
+    pairs = scratch.written(lists.unionByName(family.filter("leader != set").select(F.least("leader", "set").alias("a"), F.greatest("leader", "set").alias("b"))).distinct(), "pairs")
 
     near = near_pairs(pairs, described, scratch)
     scratch.remove("pairs")
     sets = sets_of(texts, near.select(F.explode(F.array("a", "b")).alias("set")).unionByName(family.select("set")).distinct(), scratch)
     links = scratch.written(similar(near, sets), "links")
-    linked = links.select(F.col("a").alias("leader"), F.col("b").alias("set")).union(family.filter("leader = set"))
-    components = connected_components(links.unionByName(family_rest(family, linked, sets)))
-    scratch.remove("near_pairs", "sets", "links", "families")
-
-    groups = described.filter("set is not null").groupBy("set").agg(F.min("_id").alias("least"))
-    joined = groups.join(components.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
-    least = joined.groupBy("component").agg(F.min("least").alias("component_id"))
-    known = written(joined.join(least, "component").select("set", "component_id"), "components")
-    return described.join(known, "set", "left").select(F.col("_id").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component_id", "_id").alias("component_id"))
+    scratch.remove("near_pairs")
+    ends = links.select(F.explode(F.array(F.struct(F.col("a").alias("leader"), F.col("b").alias("set")), F.struct(F.col("b").alias("leader"), F.col("a").alias("set")))).alias("end")).select("end.*")
+    linked = ends.union(family.filter("leader = set").select("leader", "set"))
+    components = connected_components(links.select("a", "b").unionByName(family_links(family, linked, sets)))
+
+    groups = described.filter("set is not null").groupBy("set").agg(F.min("_id").alias("least"), *set_figures())
+    nodes = scratch.written(groups.join(components.withColumnRenamed("node", "set"), "set", "left"), "nodes")
+    component = F.coalesce("component", "set")
+    least = nodes.groupBy(component.alias("component")).agg(F.min("least").alias("component_id"))
+    known = nodes.withColumn("component", component).join(least, "component").select("set", "component_id", "copies")
+    if count_links:
+        partners = linked_documents(links, nodes, sets)
+        known = known.join(partners, "set", "left").withColumn("n_links", F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).drop("partners")
+    known = written(known.drop("copies"), "components")
+    scratch.remove("sets", "links", "families", "nodes")
+    counts = [F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []
+    return described.join(known, "set", "left").select(F.col("_id").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component_id", "_id").alias("component_id"), *counts)
