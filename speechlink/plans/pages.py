@@ -81,9 +81,17 @@ def link_host(raw: Column) -> Column:
 
 def corpus_hosts(hosts: DataFrame) -> DataFrame:
     """The host of each corpus: the most frequent ``host`` among its links (one row per corpus)."""
-    counts = hosts.select("corpus", "host").filter(F.col("host").isNotNull() & (F.col("host") != "")).groupBy(
-        "corpus", "host").agg(F.count(F.lit(1)).alias("_n"))
-    return first_per_group(counts, ["corpus"], [F.col("_n").desc(), F.col("host")]).select("corpus", F.col("host").alias("corpus_host"))
+    return busiest_hosts(host_counts(hosts))
+
+
+def host_counts(hosts: DataFrame) -> DataFrame:
+    """(corpus, host, n) of the links that name a host."""
+    return hosts.select("corpus", "host").filter(F.col("host").isNotNull() & (F.col("host") != "")).groupBy("corpus", "host").agg(F.count(F.lit(1)).alias("n"))
+
+
+def busiest_hosts(counts: DataFrame) -> DataFrame:
+    """(corpus, corpus_host) with the most links, ties to the first by name."""
+    return first_per_group(counts, ["corpus"], [F.col("n").desc(), F.col("host")]).select("corpus", F.col("host").alias("corpus_host"))
 
 
 def resolve(raw: Column, corpus_host: Column, protocol_relative: str) -> Column:
