@@ -38,11 +38,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     for turn in count(1):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = _with_least(both).filter(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        near = _with_least(large)
+        near = _with_least(scratch.written(large, f"large-{turn}"))
         small = (near.select(F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
                  .select("e.*").filter(F.col("u") != F.col("v")).distinct())
         edges = scratch.written(small, f"round-{turn}")
-        scratch.remove(f"round-{turn - 1}")
+        scratch.remove(f"round-{turn - 1}", f"large-{turn}")
         before, state = state, _state(edges)
         if state == before:
             break

@@ -3,6 +3,8 @@
 A group is cut into blocks of bounded size along an order in which blocks that
 lie apart need no comparison: either no pair of theirs can link, or every pair
 must. Only the other pairs of blocks are handed to tasks, one pair to a group.
+Blocks and the pairs to compare are written once: several steps read them, and
+plans that repeat the work behind them fill the memory of Spark's driver.
 
 Sets of sizes s and t link when 9 * shared >= 4 * (s + t), which is a Jaccard
 similarity of 0.8, or equally when they differ in at most a ninth of s + t.
@@ -17,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from speechlink.llm.words import frugal
+from speechlink.sources.tables import written
 
 BLOCK = 1 << 18  # shingles of a block; each set counts as SET_COST more
 SET_COST = 500
@@ -107,11 +110,11 @@ def family_links(family: DataFrame, linked: DataFrame, sets: DataFrame) -> DataF
     """
     rows = family.select("leader", "set", "size", (9 * (F.col("size") - F.col("rare")) - 4 * F.col("size")).alias("room"))
     by_size = F.floor(64 * F.log(F.col("size"))).cast("int")
-    probes = in_blocks(rows.join(linked, ["leader", "set"], "left_anti"), "leader", by_size)
-    members = in_blocks(rows, "leader", by_size)
+    probes = written(in_blocks(rows.join(linked, ["leader", "set"], "left_anti"), "leader", by_size), "family_probes")
+    members = written(in_blocks(rows, "leader", by_size), "family_members")
     i, j = (side.groupBy("leader", F.col("block").alias(k)).agg(F.min("size").alias(f"{k}_size"), F.max("room").alias(f"{k}_room")) for side, k in ((probes, "i"), (members, "j")))
     grid = i.join(j, "leader").filter((4 * F.col("i_size") <= F.col("j_room")) & (4 * F.col("j_size") <= F.col("i_room"))).select("leader", "i", "j")
-    return _paired(probes.drop("room"), members.drop("room"), grid, "leader", sets).applyInArrow(frugal(_joining_links), "a long, b long")
+    return _paired(probes.drop("room"), members.drop("room"), written(grid, "family_grid"), "leader", sets).applyInArrow(frugal(_joining_links), "a long, b long")
 
 
 def _partners(group: pa.Table) -> pa.Table:
@@ -136,9 +139,9 @@ def count_partners(rows: DataFrame, centres: DataFrame, sets: DataFrame) -> Data
     """
     spare = F.coalesce(9 * F.col("differ") - F.col("size"), F.lit(UNKNOWN))  # two sets must link if theirs add up to 0 or less
     rows = rows.join(centres, "set", "left").withColumn("spare", spare).drop("differ")
-    rows = in_blocks(rows, "component", F.least(F.floor(16 * F.col("spare") / F.col("size")), F.lit(100)).cast("int"))
+    rows = written(in_blocks(rows, "component", F.least(F.floor(16 * F.col("spare") / F.col("size")), F.lit(100)).cast("int")), "component_blocks")
     i, j = (rows.groupBy("component", F.col("block").alias(k)).agg(F.max("spare").alias(f"{k}_spare"), F.sum("copies").alias(f"{k}_copies")) for k in "ij")
-    grid = i.join(j, "component").withColumn("sure", F.col("i_spare") + F.col("j_spare") <= 0)
+    grid = written(i.join(j, "component").withColumn("sure", F.col("i_spare") + F.col("j_spare") <= 0), "component_grid")
     sure = grid.filter("sure").groupBy("component", F.col("i").alias("block")).agg(F.sum("j_copies").alias("near"), F.max(F.col("i") == F.col("j")).alias("own"))
     counted = rows.join(sure, ["component", "block"]).select("set", (F.col("near") - F.when(F.col("own"), F.col("copies")).otherwise(0)).alias("partners"))
     rows = rows.drop("spare")

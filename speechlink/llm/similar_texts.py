@@ -129,7 +129,7 @@ def frequent_shingles(texts: DataFrame, shards: int) -> np.ndarray:
     """Sorted keys of shingles in more than ``FREQUENT`` documents; of more than ``MAX_FREQUENT`` such, the most frequent."""
     keys = (texts.mapInArrow(frugal(_count_parts(shards)), "part int, held binary").groupBy("part")
             .applyInArrow(frugal(_frequent_keys), "key long, documents long").orderBy(F.desc("documents"), "key").limit(MAX_FREQUENT))
-    return np.sort(np.array([r.key for r in keys.collect()], np.int64))
+    return np.sort(keys.select("key").toArrow()["key"].to_numpy())
 
 
 def signature(tokens: np.ndarray) -> np.ndarray:
@@ -227,10 +227,9 @@ def _needed_sets(bitmap):
 def sets_of(texts: DataFrame, needed: DataFrame, scratch: Scratch) -> DataFrame:
     """(set, tokens) of the digests in ``needed``; a bitmap of fixed size keeps most other texts from the shuffle."""
     bit = F.pmod("set", F.lit(BITMAP))
-    words = needed.groupBy((bit / 32).cast("int").alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 32).cast("int"))).alias("bits")).collect()
+    words = needed.groupBy((bit / 32).cast("int").alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 32).cast("int"))).alias("bits")).toArrow()
     bitmap = np.zeros(BITMAP // 32, np.uint32)
-    for r in words:
-        bitmap[r.word] = r.bits
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
     near = texts.mapInArrow(frugal(_needed_sets(texts.sparkSession.sparkContext.broadcast(bitmap))), "set long, tokens array<long>")
     return scratch.written(near.dropDuplicates(["set"]).join(needed, "set", "left_semi"), "sets")
 
@@ -273,8 +272,9 @@ def linked_documents(links: DataFrame, nodes: DataFrame, sets: DataFrame) -> Dat
     rows = nodes.filter("hot and component is not null").select("component", "set", "size", "copies")
     near = sides.filter("hot")
     busiest = (near.groupBy("set").agg(F.count(F.lit(1)).alias("n")).join(rows, "set").groupBy("component").agg(F.max(F.struct("n", "set"))["set"].alias("other")).select("other"))
+    busiest = written(busiest, "busiest_sets")
     centres = near.join(busiest, "other").select("set", "differ").unionByName(busiest.select(F.col("other").alias("set"), F.lit(0).cast("long").alias("differ")))
-    return listed.unionByName(count_partners(rows, centres, sets)).groupBy("set").agg(F.sum("partners").alias("partners"))
+    return listed.unionByName(count_partners(rows, written(centres, "centres"), sets)).groupBy("set").agg(F.sum("partners").alias("partners"))
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", count_links: bool = False) -> DataFrame:
