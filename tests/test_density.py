@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from speechlink.operators.density import dense_groups, density_groups, spanning_tree
-from speechlink.operators.neighbours import nearest_neighbours
+from speechlink.operators.neighbours import in_cells, least_scores, nearest_neighbours
 from speechlink.plans.similarity import related_speeches, speech_vectors
 
 
@@ -94,6 +94,22 @@ def test_neighbours_over_many_cells_and_blocks(spark):
         assert np.mean(hits) >= recall
 
 
+def test_least_scores_equal_a_full_sort():
+    scores = np.random.default_rng(2).integers(0, 400, (50, 1003)) / 7  # many ties
+    scores[:, 5] = np.inf
+    for width in (1003, 8):
+        row, column, least = least_scores(scores[:, :width], 10)
+        order = np.argsort(np.round(scores[:, :width], 12), axis=1, kind="stable")[:, :min(10, width - 1)]
+        assert column.tolist() == order.ravel().tolist() and row.tolist() == np.repeat(np.arange(50), order.shape[1]).tolist()
+        assert np.allclose(least, np.take_along_axis(scores, order, 1).ravel())
+
+
+def test_points_are_sent_once_to_each_of_their_cells(spark):
+    points = made_points(8000, 4, 4)
+    cells = in_cells(as_rows(spark, points), cell=1000)
+    assert cells.count() == 6 * 8000 and cells.distinct().count() == 6 * 8000
+
+
 def test_groups_over_many_cells_are_nearly_those_of_one(spark):
     points = made_points(1500, 3)
     rows = as_rows(spark, points).unionByName(as_rows(spark, points[:1], "alone"))
