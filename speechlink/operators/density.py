@@ -17,25 +17,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speechlink.operators.neighbours import in_cells, nearest_neighbours, squared_distances, unit_matrix
+from speechlink.operators.neighbours import in_cells, nearest_neighbours, unit_matrix
 from speechlink.sources.tables import written
 
 LEAST = 12  # points in a group
 SHORTEST = 1e-6  # shorter distances count as this
+PROBES = 3  # cells of a point whose trees it joins
 
 
 def spanning_tree(units: np.ndarray, core: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(a, b, length) of a minimum spanning tree, grown point by point."""
     n = len(units)
-    near, source, out = np.full(n, np.inf), np.zeros(n, np.int64), np.ones(n, bool)
-    edges, at = [], 0
+    norms, least = (units * units).sum(1), np.maximum(core, SHORTEST) ** 2
+    near, source = np.full(n, np.inf), np.zeros(n, np.int64)  # squared lengths
+    edges, at, out = [], 0, np.ones(n, bool)
     for _ in range(n - 1):
-        out[at] = False
-        length = np.maximum(np.maximum(np.sqrt(squared_distances(units[at:at + 1], units)[0]), core), max(core[at], SHORTEST))
-        closer = out & (length < near)
+        out[at], near[at] = False, np.inf
+        length = np.maximum(np.maximum(norms + norms[at] - 2 * (units @ units[at]), least), least[at])
+        closer = np.flatnonzero(out & (length < near))
         near[closer], source[closer] = length[closer], at
-        at = int(np.where(out, near, np.inf).argmin())
-        edges.append((source[at], at, near[at]))
+        at = int(near.argmin())
+        edges.append((source[at], at, np.sqrt(near[at])))
     a, b, length = np.array(edges, float).reshape(-1, 3).T
     return a.astype(np.int64), b.astype(np.int64), length
 
@@ -147,6 +149,6 @@ def density_groups(points: DataFrame, least: int = LEAST, **cells: int) -> DataF
     points = written(points.select("corpus", "id", "unit"), "density_points")
     core = nearest_neighbours(points, least, **cells).filter(F.col("rank") == least).select("corpus", "id", F.sqrt("score").alias("core"))
     cored = written(points.join(core, ["corpus", "id"]), "density_core")
-    edges = in_cells(cored, **cells).groupBy("corpus", "cell", "i", "j").applyInArrow(_tree, "corpus string, a string, b string, length double")
+    edges = in_cells(cored, **{"probes": PROBES} | cells).groupBy("corpus", "cell", "i", "j").applyInArrow(_tree, "corpus string, a string, b string, length double")
     found = edges.groupBy("corpus").applyInArrow(_grouped(least), "corpus string, id string, topic int, strength double")
     return points.select("corpus", "id").join(found, ["corpus", "id"], "left").select("corpus", "id", F.coalesce("topic", F.lit(-1)).alias("topic"), F.coalesce("strength", F.lit(0.0)).alias("strength"))
