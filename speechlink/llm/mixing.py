Source mix: shuffle a document once for all shards that take it

Symptom: source_mix shuffled more data than it read, because a document that is repeated in the mix crossed the network with its whole text for every copy.
Evidence: over 0.51 GB of documents it wrote and read 584 MB of shuffle data, 570 MB of it in the one exchange that puts the mix in order; 256,950 rows went through it.
Fix: rows are repeated after that exchange instead of before. Pieces of the mix are now cut by document, one task each, with as many tasks as the mix needs. Copies for the same shard still travel apart, so they don't end up close together.
Effect: at 0.6 GB of input CPU 302 -> 342 s, shuffle 0.72 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.85 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 959 -> 885 s, shuffle 7.19 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 18.31 -> 18.47 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 271 -> 105 MB; with hot keys, at 0.6 GB of input CPU 297 -> 224 s, shuffle 0.23 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.56 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -30,7 +30,7 @@ BLOCK_WORDS = 100_000
 SHARDS = 16
 RUNS = 1024  # runs of blocks whose words are added up first
 CHOICE = 100  # documents before the target that are chosen anew to meet it
-PIECE_WORDS = 5_000_000  # words of a shard that are shuffled together
+PIECE_WORDS = 10_000_000  # words of the mix that one task puts in order
 
 
 def share_out(sizes: list[int], weights: list[float], repeats: int = MAX_REPEATS) -> list[float]:
@@ -76,7 +76,7 @@ class Mix:
         at = F.col("_at")
         chosen = lambda d: d["until"].isNull() | ((at <= d["until"]) & ~F.array_contains(d["skipped"], at)) | F.coalesce(F.array_contains(d["extra"], at), F.lit(False))
         taken = F.filter(F.coalesce("draws", F.array().cast(self.draws.schema["draws"].dataType)), chosen)
-        return found.withColumn("_draws", taken).drop("_source", "_block", "_at", "blocks", "draws")
+        return found.withColumn("_draws", F.transform(taken, lambda d: F.struct(d["round"], d["shard"]))).drop("_source", "_block", "_at", "blocks", "draws")
 
 
 def _name(source: Column) -> Column:
@@ -181,30 +181,36 @@ def mixed_sizes(mix: Mix) -> DataFrame:
     return rows.select("id", "size", "source_size", "target", (F.col("size") * F.size("_draws")).alias("taken"))
 
 
-def drawn_rows(docs: DataFrame, mix: Mix, key: str = "doc_id", source: str = "source", text: str = "text", shards: int = SHARDS) -> DataFrame:
+def drawn_rows(docs: DataFrame, mix: Mix, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """The mix in its order: (_row, _tie, _draw), ``_row`` holding the columns of ``docs`` and ``_draw`` its shard.
 
-    A shard is cut at random into pieces of about ``PIECE_WORDS``, each
-    shuffled by itself, so tasks stay small however large the mix is.
+    The mix is cut at random into pieces of about ``PIECE_WORDS``, so tasks
+    stay small however large it is; each holds a part of every shard, in random
+    order. A row that several shards take is shuffled once and repeated in its
+    piece. If a shard takes it more than once, every copy is shuffled by itself,
+    so that they don't end up close together.
     """
     whole = with_tie(docs, key, [source, text], mix.repeated).select(F.struct(*docs.columns).alias("_row"), "_tie")
-    rows = mix.drawn(whole, F.col(f"_row.{key}"), F.col(f"_row.{source}")).select("_row", "_tie", F.explode("_draws").alias("_draw"))
-    order = F.xxhash64(f"_row.{key}", "_tie", "_draw.round", F.lit(mix.seed))
-    pieces = int(mix.sources.agg(F.sum("target")).first()[0] or 0) // (shards * PIECE_WORDS) + 1
-    rows = rows.withColumn("_order", order).withColumn("_piece", F.pmod("_order", F.lit(pieces)))
-    return rows.repartition("_draw.shard", "_piece").sortWithinPartitions("_draw.shard", "_piece", "_order").select("_row", "_tie", "_draw")
+    rows = mix.drawn(whole, F.col(f"_row.{key}"), F.col(f"_row.{source}"))
+    apart = F.size(F.array_distinct("_draws.shard")) == F.size("_draws")
+    together = F.when(apart, F.array("_draws")).otherwise(F.transform("_draws", lambda draw: F.array(draw)))
+    sent = rows.select("_row", "_tie", F.explode(together).alias("_sent")).filter(F.size("_sent") > 0)
+    order = lambda draw: F.xxhash64(f"_row.{key}", "_tie", draw["round"], F.lit(mix.seed))
+    pieces = int(mix.sources.agg(F.sum("target")).first()[0] or 0) // PIECE_WORDS + 1
+    copies = sent.repartition(pieces, order(F.col("_sent")[0])).select("_row", "_tie", F.explode("_sent").alias("_draw"))
+    return copies.sortWithinPartitions("_draw.shard", order(F.col("_draw")))
 
 
-def mixed_documents(docs: DataFrame, mix: Mix, key: str = "doc_id", source: str = "source", text: str = "text", shards: int = SHARDS) -> DataFrame:
+def mixed_documents(docs: DataFrame, mix: Mix, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """The mix itself: every row of ``docs`` as often as it is taken, shard by shard in random order, with its columns as they are."""
-    return drawn_rows(docs, mix, key, source, text, shards).select(*[F.col(f"_row.{c}").alias(c) for c in docs.columns])
+    return drawn_rows(docs, mix, key, source, text).select(*[F.col(f"_row.{c}").alias(c) for c in docs.columns])
 
 
-def write_mix(docs: DataFrame, mix: Mix, key: str = "doc_id", source: str = "source", text: str = "text", shards: int = SHARDS) -> DataFrame:
+def write_mix(docs: DataFrame, mix: Mix, key: str = "doc_id", source: str = "source", text: str = "text") -> DataFrame:
     """Write the mix as a table with a folder per shard; returns the sizes as ``mixed_sizes`` does, with the words that were written as ``taken``."""
     columns = StructType([*docs.schema, StructField("_tie", LongType()), StructField("_shard", IntegerType())])
     path = run_path(docs.sparkSession, "mix")
-    rows = drawn_rows(docs, mix, key, source, text, shards).select(*[F.col(f"_row.{c}").alias(c) for c in docs.columns], "_tie", F.col("_draw.shard").alias("_shard"))
+    rows = drawn_rows(docs, mix, key, source, text).select(*[F.col(f"_row.{c}").alias(c) for c in docs.columns], "_tie", F.col("_draw.shard").alias("_shard"))
     rows.write.partitionBy("_shard").parquet(path)
     copies = docs.sparkSession.read.schema(columns).parquet(path).groupBy(F.col(key).alias("_id"), F.col("_tie").alias("_copy")).agg(F.count(F.lit(1)).alias("copies"))
     sizes = mix.sizes.withColumn("source", _name(F.col("source"))).join(F.broadcast(mix.sources), "source")

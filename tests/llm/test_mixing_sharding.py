@@ -2,6 +2,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from speechlink.llm import mixing, sharding
 
@@ -88,6 +89,25 @@ def test_rows_that_share_an_id_are_drawn_one_by_one(shared_ids):
     assert mixing.mixed_documents(shared_ids, mix).count() == sum(r["sum(taken)"] for r in by) // 100
 
 
+def test_rows_are_shuffled_once_for_several_shards(spark, data_root, monkeypatch):
+    monkeypatch.setattr(mixing, "PIECE_WORDS", 20_000)
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    rows = mixing.drawn_rows(docs, mixing.plan_mix(docs, weights, shards=4)).select("_row.doc_id", "_draw.shard", F.spark_partition_id().alias("task")).toPandas()
+    by = rows.groupby("doc_id")
+    copies, shards, tasks = by.size(), by.shard.nunique(), by.task.nunique()
+    assert rows.task.nunique() > 10
+    assert (copies[copies == shards] > 1).any() and (tasks[copies == shards] == 1).all()
+    assert (tasks[copies > shards] > 1).mean() > 0.8  # copies within a shard are spread over it
+
+
+@pytest.mark.parametrize("rows", ["shared_ids", "odd_docs"])
+def test_mix_in_many_pieces_holds_every_copy(request, monkeypatch, rows):
+    monkeypatch.setattr(mixing, "PIECE_WORDS", 20_000)
+    docs = request.getfixturevalue(rows)
+    mix = mixing.plan_mix(docs, weights, shards=4)
+    assert sorted(map(repr, mixing.write_mix(docs, mix).collect())) == sorted(map(repr, mixing.mixed_sizes(mix).collect()))
+
+
 def test_rows_that_share_an_id_fill_no_bucket(shared_ids, monkeypatch):
     monkeypatch.setattr(sharding, "BUCKET_BYTES", 100_000)
     sizes = []  # rows of every bucket
